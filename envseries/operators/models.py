@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from envseries.functions import TREND_ORIGIN, valid
-from envseries.session import checkpoint_root
+from envseries.session import checkpoint_root, ship_package
 from envseries.sources.tables import read_table
 
 
@@ -250,6 +250,7 @@ def regression(weather: DataFrame, air: DataFrame) -> DataFrame:
 
     The 5 x 5 system is solved inside one task from the single-row normal equations.
     """
+    ship_package(weather.sparkSession)
     return normal_equations(weather, air).coalesce(1).mapInPandas(_solve, REGRESSION_SCHEMA)
 
 
