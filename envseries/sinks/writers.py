@@ -21,8 +21,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nanValue": "NaN",
     "nullValue": "",
-    "emptyValue": '""',
 }
+# Written empty text is quoted so that it reads back as "" while a bare empty field is null.
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 
 
 def export_csv(df: DataFrame, destination: str, single_file: bool = False) -> None:
@@ -32,7 +33,7 @@ def export_csv(df: DataFrame, destination: str, single_file: bool = False) -> No
     task and is meant only for small exports.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(destination)
+    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(destination)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
