@@ -92,53 +92,47 @@ def anomaly_zscore(spark: SparkSession, base: str, threshold: float = 3.0) -> Da
 GROUP = ["event_date", "city"]
 
 
-def sigma_clip(air: DataFrame, measure: str = "pm10", k: float = 3.0,
-               checkpoint_every: int = 1) -> DataFrame:
+def sigma_clip(air: DataFrame, measure: str = "pm10", k: float = 3.0) -> DataFrame:
     """Iterated k-sigma clipping of each city-day's values until nothing more is discarded.
 
     Values are first counted per (city-day, value).  Each round computes every open
-    group's mean, then its population deviation, with partial aggregates, and joins them
-    back, so a group of any size is split across tasks.  Groups that discard nothing
-    close; the loop ends when none is open.  Lineage is cut by checkpointing to the
-    shared checkpoint folder.
+    group's mean, then its population deviation, with partial aggregates joined back,
+    so a group of any size is split across tasks.  A group that discards nothing in a
+    round is finished: that round's count and mean are its result.  Only open groups'
+    remaining values go on to the next round, so rounds shrink; the loop ends when no
+    group is open.  Lineage is cut each round by checkpointing to the shared folder.
     """
     spark = air.sparkSession
     checkpoint_root(spark)
-    hist = (air.select(*GROUP, valid(measure).alias("v")).filter(F.col("v").isNotNull())
-            .groupBy(*GROUP, "v").agg(F.count(F.lit(1)).cast("double").alias("c"))
-            .withColumn("kept", F.lit(True)))
-    groups = (hist.groupBy(*GROUP).agg(F.sum("c").cast("bigint").alias("n_values"))
-              .withColumn("iterations", F.lit(0)).withColumn("open", F.lit(True)))
-    hist = hist.checkpoint()
-    groups = groups.checkpoint()
+    live = (air.select(*GROUP, valid(measure).alias("v")).filter(F.col("v").isNotNull())
+            .groupBy(*GROUP, "v").agg(F.count(F.lit(1)).cast("double").alias("c"))).checkpoint()
+    sizes = live.groupBy(*GROUP).agg(F.sum("c").cast("bigint").alias("n_values"))
+    finished = []
     rnd = 0
-    while groups.filter("open").limit(1).count() > 0:
+    while live.limit(1).count() > 0:
         rnd += 1
-        live = hist.join(groups.filter("open").select(*GROUP), GROUP, "left_semi")
-        kept = live.filter("kept")
-        mean = kept.groupBy(*GROUP).agg((F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("_m"))
-        dev = (kept.join(mean, GROUP)
-               .groupBy(*GROUP, "_m")
-               .agg(F.sqrt(F.sum(F.col("c") * F.pow(F.col("v") - F.col("_m"), 2)) / F.sum("c")).alias("_s")))
-        drop = F.col("kept") & (F.abs(F.col("v") - F.col("_m")) > k * F.col("_s"))
-        judged = live.join(dev, GROUP).withColumn("_drop", F.coalesce(drop, F.lit(False)))
-        changed = judged.groupBy(*GROUP).agg(F.max("_drop").alias("_any"))
-        new_live = judged.select(*GROUP, "v", "c", (F.col("kept") & ~F.col("_drop")).alias("kept"))
-        hist = (hist.join(groups.filter("open").select(*GROUP), GROUP, "left_anti")
-                .unionByName(new_live))
-        groups = (groups.join(changed, GROUP, "left")
-                  .select(*GROUP, "n_values",
-                          (F.col("iterations") + F.when(F.col("open"), 1).otherwise(0)).alias("iterations"),
-                          (F.col("open") & F.coalesce(F.col("_any"), F.lit(False))).alias("open")))
-        if rnd % checkpoint_every == 0:
-            hist = hist.checkpoint()
-            groups = groups.checkpoint()
-    final = hist.filter("kept").groupBy(*GROUP).agg(
-        F.sum("c").cast("bigint").alias("n_kept"),
-        (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias(f"clipped_mean_{measure}"))
-    return groups.join(final, GROUP, "left").select(
-        *GROUP, "n_values", F.coalesce(F.col("n_kept"), F.lit(0)).cast("bigint").alias("n_kept"),
-        F.col("iterations").cast("int").alias("iterations"), f"clipped_mean_{measure}")
+        mean = live.groupBy(*GROUP).agg((F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("_m"),
+                                        F.sum("c").alias("_n"))
+        dev = (live.join(mean, GROUP)
+               .groupBy(*GROUP, "_m", "_n")
+               .agg(F.sqrt(F.sum(F.col("c") * F.pow(F.col("v") - F.col("_m"), 2)) / F.col("_n")).alias("_s")))
+        judged = live.join(dev, GROUP).withColumn(
+            "_drop", F.abs(F.col("v") - F.col("_m")) > k * F.col("_s"))
+        verdict = judged.groupBy(*GROUP, "_m", "_n").agg(F.max("_drop").alias("_any")).checkpoint()
+        finished.append(verdict.filter(~F.col("_any")).select(
+            *GROUP, F.col("_n").cast("bigint").alias("n_kept"), F.lit(rnd).alias("iterations"),
+            F.col("_m").alias(f"clipped_mean_{measure}")))
+        open_groups = verdict.filter("_any").select(*GROUP)
+        live = (judged.filter(~F.col("_drop")).select(*GROUP, "v", "c")
+                .join(open_groups, GROUP, "left_semi")).checkpoint()
+    done = finished[0] if finished else None
+    for part in finished[1:]:
+        done = done.unionByName(part)
+    if done is None:
+        return sizes.select(*GROUP, "n_values", F.lit(0).cast("bigint").alias("n_kept"),
+                            F.lit(0).alias("iterations"), F.lit(None).cast("double").alias(f"clipped_mean_{measure}"))
+    return sizes.join(done, GROUP).select(
+        *GROUP, "n_values", "n_kept", F.col("iterations").cast("int").alias("iterations"), f"clipped_mean_{measure}")
 
 
 def sigma_clipped_daily_mean(spark: SparkSession, base: str) -> DataFrame:

@@ -62,15 +62,16 @@ def interpolate_gaps(series: DataFrame, value: str, max_gap_hours: int) -> DataF
     grid = hour_grid(spans).join(series.select("city", "date", value), ["city", "date"], "left")
     t = epoch_micros("date")
     known_t = F.when(F.col(value).isNotNull(), t)
-    by_time = Window.partitionBy("city").orderBy("date")
-    before = by_time.rowsBetween(Window.unboundedPreceding, 0)
-    after = by_time.rowsBetween(0, Window.unboundedFollowing)
+    # Both frames grow from the partition start, which Spark evaluates incrementally;
+    # the next known value is the last one seen walking backwards in time.
+    before = Window.partitionBy("city").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("city").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, 0)
     framed = grid.select(
         "city", "date", F.col(value), t.alias("_t"),
         F.last(known_t, ignorenulls=True).over(before).alias("_t0"),
         F.last(F.col(value), ignorenulls=True).over(before).alias("_v0"),
-        F.first(known_t, ignorenulls=True).over(after).alias("_t1"),
-        F.first(F.col(value), ignorenulls=True).over(after).alias("_v1"),
+        F.last(known_t, ignorenulls=True).over(after).alias("_t1"),
+        F.last(F.col(value), ignorenulls=True).over(after).alias("_v1"),
     )
     missing = (F.col("_t1") - F.col("_t0")) / HOUR_MICROS - 1
     fillable = (F.col(value).isNull() & F.col("_t0").isNotNull() & F.col("_t1").isNotNull()
