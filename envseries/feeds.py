@@ -31,7 +31,11 @@ POLLEN_MEASURES = (
 
 @dataclass(frozen=True)
 class Feed:
-    """One hourly feed: its name, endpoint, ordered measures and request time zone."""
+    """One hourly feed: its name, endpoint, ordered measures and request time zone.
+
+    The endpoints below are placeholders; pass ``dataclasses.replace(AIR, url=...)`` to
+    plan requests against a real service.
+    """
 
     name: str
     url: str
@@ -43,9 +47,9 @@ class Feed:
         return hourly_schema(self.measures)
 
 
-AIR = Feed("air", "https://air-quality-api.open-meteo.com/v1/air-quality", AIR_MEASURES,
+AIR = Feed("air", "https://air-quality.example.org/v1/hourly", AIR_MEASURES,
            "Europe/Berlin")
-WEATHER = Feed("weather", "https://api.open-meteo.com/v1/forecast", WEATHER_MEASURES, None)
+WEATHER = Feed("weather", "https://weather.example.org/v1/hourly", WEATHER_MEASURES, None)
 FEEDS = {AIR.name: AIR, WEATHER.name: WEATHER}
 
 

@@ -118,11 +118,11 @@ def sigma_clip(air: DataFrame, measure: str = "pm10", k: float = 3.0) -> DataFra
                .agg(F.sqrt(F.sum(F.col("c") * F.pow(F.col("v") - F.col("_m"), 2)) / F.col("_n")).alias("_s")))
         judged = live.join(dev, GROUP).withColumn(
             "_drop", F.abs(F.col("v") - F.col("_m")) > k * F.col("_s"))
-        verdict = judged.groupBy(*GROUP, "_m", "_n").agg(F.max("_drop").alias("_any")).checkpoint()
-        finished.append(verdict.filter(~F.col("_any")).select(
+        per_group = judged.groupBy(*GROUP, "_m", "_n").agg(F.max("_drop").alias("_any")).checkpoint()
+        finished.append(per_group.filter(~F.col("_any")).select(
             *GROUP, F.col("_n").cast("bigint").alias("n_kept"), F.lit(rnd).alias("iterations"),
             F.col("_m").alias(f"clipped_mean_{measure}")))
-        open_groups = verdict.filter("_any").select(*GROUP)
+        open_groups = per_group.filter("_any").select(*GROUP)
         live = (judged.filter(~F.col("_drop")).select(*GROUP, "v", "c")
                 .join(open_groups, GROUP, "left_semi")).checkpoint()
     done = finished[0] if finished else None
