@@ -93,8 +93,9 @@ def line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
     order = ["high", "low", "doc_id", "text_key"]
     occurrences = stored(lines.repartitionByRange(*order).sortWithinPartitions(*order, "place").mapInPandas(
         _first_occurrences, f"high long, low long, doc_id {id_type}, text_key long, places array<int>"))
-    common = occurrences.groupBy("high", "low").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
-    gone = occurrences.join(common.select("high", "low"), ["high", "low"]).groupBy("doc_id", "text_key").agg(
+    common = stored(occurrences.groupBy("high", "low").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+                    .select("high", "low"))  # stored, so that the join can split the rows of a very common line
+    gone = occurrences.join(common, ["high", "low"]).groupBy("doc_id", "text_key").agg(
         F.flatten(F.collect_list("places")).alias("places"))
 
     @F.pandas_udf("binary")
