@@ -83,7 +83,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, long_posting:
     choices = [(i, _bytes_at(places)) for i, places in enumerate(itertools.combinations(range(8), least))]
     keys = F.explode(F.array(*[F.struct(F.lit(i).alias("choice"), F.col("print").bitwiseAND(F.lit(mask)).alias("part"))
                                for i, mask in choices]))
-    postings = prints.select("print", keys.alias("key")).select("print", "key.*")
+    # A few megabytes of fingerprints make many postings: spread them first.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
+    postings = spread.select("print", keys.alias("key")).select("print", "key.*")
     long_keys = stored(postings.groupBy("choice", "part").agg(F.count("*").alias("n")).where(F.col("n") > long_posting)
                        .drop("n"))
     dense = stored(postings.join(long_keys, ["choice", "part"]).select("print").distinct())
