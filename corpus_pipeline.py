@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.llm import benchmark_leaks, byte_bpe, line_dedup, quality_rules, simhash
-from envseries.session import fresh_path, ship_package
+from envseries.llm.storage import prepare_workers
+from envseries.session import fresh_path
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with its other columns."""
-    ship_package(spark)
+    prepare_workers(spark)
     ids = byte_bpe.encoded(F.col("text"), byte_bpe.ranks_path())
     others = [name for name in docs.columns if name != "text"]
     return docs.select(*others, ids.alias("tokens")).select(*others, "tokens.*")

@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.llm import codepoints
-from envseries.session import ship_package
+from envseries.llm.storage import prepare_workers
 
 WINDOW = 5
 MIN_SHARE = 0.8
 MIN_LITERALS = 3
 BITMAP_BITS = 1 << 22
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 LITERAL, NUMBER, UNIT, CAPITAL = range(4)
 SENTENCE_END = 4
 UNITS = ("km m cm mm mi ft in kg g mg lb oz l ml h hr hrs hour hours min minute minutes s sec second seconds day days "
@@ -118,7 +118,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -
     Benchmark texts under five words, or made of placeholders, have no window and are never found. Null texts
     are empty. ``text_key`` tells apart documents with the same id or none.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     items = _windows(benchmark.select("item_id", "text")).withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("item_windows"))
     seen = _windows(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text"), _bitmap(items))

@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.llm.codepoints import END, LETTER, OTHER, SPACE, chunks, class_table, joined, run_hashes
-from envseries.session import ship_package
+from envseries.llm.storage import prepare_workers
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 800_000
+CACHED_PIECES = 400_000
 LONG_PIECE = 64
 NO_RANK = np.iinfo(np.int32).max
 
@@ -324,7 +324,7 @@ def round_trip_digests(spark: SparkSession, folder: str, tokenizer_dir: str | No
 
     Null and empty texts have no tokens and the digest of the empty string. Repeated rows give repeated results.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = docs.select("doc_id", digests(F.col("text"), ranks_path(tokenizer_dir)).alias("d"))
     return found.select("doc_id", "d.*")

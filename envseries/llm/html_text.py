@@ -19,8 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envseries.llm.storage import stored
-from envseries.session import ship_package
+from envseries.llm.storage import prepare_workers, stored
 
 MIN_IMPORTANCE = 0.1
 MIN_PAGES = 20
@@ -151,7 +150,7 @@ def main_text(page: str | None, low: set[int]) -> str:
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """Columns ``page_id``, ``url`` and ``text``. Null pages have an empty text; pages without a host share one tree."""
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from envseries.llm import codepoints
 from envseries.llm.linear import fit_svm, sigmoid, trigram_features, with_bias
-from envseries.session import ship_package
+from envseries.llm.storage import prepare_workers
 
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 800
@@ -116,7 +116,7 @@ def language(text: Column, model: LanguageModel | None) -> Column:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, by a model that never saw the fifth of them marked ``held_out``."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = train(docs.where(~held_out).select("text", "lang"))

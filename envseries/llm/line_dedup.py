@@ -18,8 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envseries.llm.storage import stored
-from envseries.session import ship_package
+from envseries.llm.storage import prepare_workers, stored
 
 MIN_CHARS = 1
 MIN_DOCUMENTS = 10
@@ -86,7 +85,7 @@ def line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
     documents. Only documents that lose a line have a row. Repeated rows count as one document;
     rows with one id and different texts are different documents, and so are different texts without an id.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     lines = docs.select("doc_id", "text", _text_key()).mapInPandas(
         _line_hashes(min_chars), f"high long, low long, doc_id {id_type}, text_key long, place int")

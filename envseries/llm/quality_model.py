@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from envseries.llm import codepoints
 from envseries.llm.linear import fit_logistic, sigmoid, trigram_features, with_bias
-from envseries.session import ship_package
+from envseries.llm.storage import prepare_workers
 
 LABELLED_SAMPLE = 3000
 POOL_SAMPLE = 3000
@@ -142,7 +142,7 @@ def quality(text: Column, source: Column, lang: Column, n_chars: Column, model:
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of every document by its text, by its page and by both, and whether it is good enough to keep."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
     found = docs.select("doc_id", quality(*(F.col(c) for c in ("text", *PAGE_COLUMNS)), train(docs, labels)).alias("found"))
     return found.select("doc_id", "found.*", (F.col("found.score") >= KEEP_SCORE).alias("kept"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from envseries.llm import codepoints
 from envseries.llm.byte_bpe import codec, ranks_path
-from envseries.session import ship_package
+from envseries.llm.storage import prepare_workers
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -149,13 +149,13 @@ def rules(text: Column, lang: Column, path: str, bands: dict[str, Band] = BANDS)
 
 def kept_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents that no rule rejects, with their own columns."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     verdict = rules(F.col("text"), F.col("lang"), ranks_path(tokenizer_dir))
     return docs.select(F.struct("*").alias("doc"), verdict.alias("rule")).where("rule.kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Counts, tokenizer measures and the verdict for every document; one row for each input row."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return docs.select("doc_id", rules(F.col("text"), F.col("lang"), ranks_path(tokenizer_dir)).alias("rule")).select("doc_id", "rule.*")

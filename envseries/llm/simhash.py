@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.llm.graph import components
-from envseries.llm.storage import stored
-from envseries.session import ship_package
+from envseries.llm.storage import prepare_workers, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -113,7 +112,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     Null and empty texts have the fingerprint zero and form a group like any other. Repeated
     rows stay; a null id is never the smallest one, and a group of null ids has a null component.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     prints = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("print")))
     firsts = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")))
     roots = components(fingerprint_links(firsts.select("print"), max_bits))

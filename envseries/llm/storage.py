@@ -1,10 +1,20 @@
-"""Cutting lineage: results that later steps read more than once are kept in the shared checkpoint folder."""
+"""Session helpers of the text jobs: memory of Python workers, and results that are read more than once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from envseries.session import checkpoint_root
+from envseries.session import checkpoint_root, ship_package
+
+ROWS_AT_ONCE = 2000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable in Python workers, and hand them fewer rows at once, as texts can be long."""
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= ROWS_AT_ONCE:
+        spark.conf.set(setting, ROWS_AT_ONCE)
 
 
 def stored(df: DataFrame) -> DataFrame:
