@@ -6,20 +6,18 @@ from envseries.functions.columns import (
     TREND_ORIGIN,
     any_true,
     epoch_micros,
-    epoch_seconds,
     epoch_to_timestamp,
     extract_city,
     haversine_km,
+    json_text,
     round_measure,
-    seconds_to_interval,
     timezone_label,
     utc_date,
-    date_to_midnight,
     valid,
 )
 
 __all__ = [
-    "EARTH_RADIUS_KM", "TREND_ORIGIN", "any_true", "epoch_micros", "epoch_seconds",
+    "EARTH_RADIUS_KM", "TREND_ORIGIN", "any_true", "epoch_micros",
     "epoch_to_timestamp", "extract_city", "haversine_km", "round_measure",
-    "seconds_to_interval", "timezone_label", "utc_date", "date_to_midnight", "valid",
+    "json_text", "timezone_label", "utc_date", "valid",
 ]

@@ -42,19 +42,16 @@ def epoch_to_timestamp(seconds: Column | str) -> Column:
     return F.timestamp_add("SECOND", _col(seconds), F.expr(_EPOCH_NTZ))
 
 
-def seconds_to_interval(seconds: Column | str) -> Column:
-    """Whole seconds as a day-time interval."""
-    return F.make_dt_interval(secs=_col(seconds))
-
-
-def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds since the epoch of a TIMESTAMP_NTZ, read as UTC."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), _col(ts))
-
-
 def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since the epoch of a TIMESTAMP_NTZ, read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    """Microseconds since the epoch of a TIMESTAMP_NTZ, read as UTC.
+
+    Built from the calendar day and the time of day: differences of timestamps would read
+    them in the session zone and repeat or skip an hour when its clocks change.
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    minutes = (days * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -62,20 +59,21 @@ def utc_date(ts: Column | str) -> Column:
     return F.to_date(_col(ts))
 
 
-def date_to_midnight(d: Column | str) -> Column:
-    """A date as its naive midnight timestamp."""
-    return _col(d).cast("timestamp_ntz")
-
-
 def timezone_label(zone: Column | str, abbreviation: Column | str) -> Column:
     """Zone name and abbreviation joined by one space, skipping a missing part."""
     return F.concat_ws(" ", _col(zone), _col(abbreviation))
 
 
+def json_text(body: Column | str, first: str, last: str) -> Column:
+    """The body without surrounding white space if it begins and ends with the given brackets, else null."""
+    text = F.btrim(_col(body), F.lit(" \t\r\n"))
+    return F.when(text.startswith(first) & text.endswith(last), text)
+
+
 def extract_city(body: Column | str) -> Column:
-    """address.city of a geocoder reply body, or null when absent, JSON null or unparsable."""
-    parsed = F.from_json(_col(body), "address struct<city: string>")
-    return parsed.getField("address").getField("city")
+    """address.city of a geocoder reply body, or null when it is absent, not a string, or the body does not parse."""
+    city = F.try_variant_get(F.try_parse_json(json_text(body, "{", "}")), "$.address.city", "variant")
+    return F.when(F.schema_of_variant(city) == "STRING", F.try_variant_get(city, "$", "string"))
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -1,17 +1,16 @@
 """Load history of the hourly tables: repeated rows, reloads and point-in-time views.
 
-Several loads can deliver the same city-hour.  These jobs shuffle the raw rows once,
-keyed by city and hour, and run every later step inside that partitioning; a city-hour
-holds at most one hour of one city's rows, so the hot 'Unknown' city is spread over
-all of its hours.
+Several loads can deliver the same city-hour.  Every job first aggregates within each
+task, so the hot 'Unknown' city crosses the network as counts, maxima and distinct rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.feeds import AIR_HOURLY_SCHEMA, AIR_MEASURES
+from envseries.functions import epoch_micros
 from envseries.sources.tables import read_table
 
 HOUR_MICROS = 3_600_000_000
@@ -20,15 +19,14 @@ HOUR_MICROS = 3_600_000_000
 def latest_loads(hourly: DataFrame) -> DataFrame:
     """Rows of the newest load of each (city, date), one copy of each distinct row.
 
-    NaN equals NaN and null equals null when rows are compared.  The window and the
-    de-duplication share one hash partitioning on (city, date).
+    NaN equals NaN and null equals null when rows are compared.  The newest load time of each
+    key is aggregated alone and joined back.
     """
-    cols = hourly.columns
-    newest = F.max("current_datetime").over(Window.partitionBy("city", "date"))
-    return (hourly.withColumn("_newest", newest)
-            .filter(F.col("current_datetime") == F.col("_newest"))
-            .drop("_newest")
-            .dropDuplicates(cols))
+    newest = hourly.groupBy(F.col("city").alias("_city"), F.col("date").alias("_date")).agg(
+        F.max("current_datetime").alias("_newest"))
+    same = (hourly["city"].eqNullSafe(F.col("_city")) & (hourly["date"] == F.col("_date"))
+            & (hourly["current_datetime"] == F.col("_newest")))
+    return hourly.join(newest, same, "left_semi").dropDuplicates(hourly.columns)
 
 
 def dedupe_latest_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -60,7 +58,7 @@ def reload_report(hourly: DataFrame, measures: tuple[str, ...] = AIR_MEASURES) -
     equal; each set is compared by its size and the sum of its tuple hashes, so no
     set is collected into memory.
     """
-    keyed = hourly.filter(F.col("city").isNotNull()).repartition("city", "date")
+    keyed = hourly.filter(F.col("city").isNotNull())
     tuples = keyed.select("city", "date", "current_datetime", *measures).distinct()
     per_load = (tuples.withColumn("_h", _set_fingerprint(measures))
                 .groupBy("city", "date", "current_datetime")
@@ -75,7 +73,7 @@ def reload_report(hourly: DataFrame, measures: tuple[str, ...] = AIR_MEASURES) -
     )
     return per_key.filter(F.col("loads") >= 2).select(
         "city", "date", "loads", "first_load", "last_load",
-        F.floor(F.timestamp_diff("MICROSECOND", F.col("date"), F.col("last_load")) / HOUR_MICROS)
+        F.floor((epoch_micros("last_load") - epoch_micros("date")) / HOUR_MICROS)
         .cast("bigint").alias("delay_hours"),
         (F.col("_first") != F.col("_last")).alias("revised"))
 
@@ -87,12 +85,10 @@ def late_reload_report(spark: SparkSession, base: str) -> DataFrame:
 def duplicates(hourly: DataFrame) -> DataFrame:
     """Per city-day: rows, distinct rows, repeated rows and hours loaded more than once.
 
-    One shuffle on (event_date, city, date) serves all three aggregation levels below
-    the day, because each level's keys include that partitioning.
+    Repeated rows are counted within each task before the first shuffle.
     """
     cols = hourly.columns
-    keyed = hourly.repartition("event_date", "city", "date")
-    distinct_rows = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    distinct_rows = hourly.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     per_load = distinct_rows.groupBy("event_date", "city", "date", "current_datetime").agg(
         F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
     per_hour = per_load.groupBy("event_date", "city", "date").agg(

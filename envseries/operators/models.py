@@ -139,48 +139,52 @@ def sigma_clipped_daily_mean(spark: SparkSession, base: str) -> DataFrame:
     return sigma_clip(_air(spark, base), "pm10", 3.0)
 
 
-def _side_sums(df: DataFrame, cols: list[str], prefix: str, products: bool) -> list:
-    aggs = []
-    for c in cols:
-        v = valid(c)
-        aggs += [F.count(v).cast("double").alias(f"{prefix}n_{c}"), F.sum(v).alias(f"{prefix}s_{c}"),
-                 F.sum(v * v).alias(f"{prefix}q_{c}")]
-    return aggs
-
-
 CORRELATED = {"temperature": "temperature_2m", "humidity": "relative_humidity_2m",
               "wind_speed": "wind_speed_10m", "precipitation": "precipitation"}
 
 
-def _pearson(n, sx, sy, sxy, sxx, syy) -> F.Column:
-    cov = n * sxy - sx * sy
-    vx = n * sxx - sx * sx
-    vy = n * syy - sy * sy
-    return F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+def _pearson(name: str) -> F.Column:
+    """Correlation from sums of centred values; null under two pairs or if either side is constant."""
+    n, sx, sy, sxy, sxx, syy = (F.col(f"{name}_{s}") for s in ("n", "sx", "sy", "sxy", "sxx", "syy"))
+    varies = (F.col(f"{name}_x0") < F.col(f"{name}_x1")) & (F.col(f"{name}_y0") < F.col(f"{name}_y1"))
+    spread = (n * sxx - sx * sx) * (n * syy - sy * sy)
+    return F.when((n >= 2) & varies & (spread > 0), (n * sxy - sx * sy) / F.sqrt(spread))
+
+
+def _centred_hours(df: DataFrame, columns: list[str], rows: str) -> DataFrame:
+    """Per city-hour, its rows and each column's count, sums of centred values, least and greatest value.
+
+    Centring on the city's mean keeps large offsets from cancelling all digits of the sums.
+    """
+    df = df.filter(F.col("city").isNotNull())
+    means = df.groupBy("city").agg(*[F.avg(valid(c)).alias(f"mean_{c}") for c in columns])
+    sums = []
+    for c in columns:
+        value = valid(c)
+        off = value - F.col(f"mean_{c}")
+        sums += [F.count(value).cast("double").alias(f"n_{c}"), F.sum(off).alias(f"s_{c}"), F.sum(off * off).alias(f"q_{c}"),
+                 F.min(value).alias(f"min_{c}"), F.max(value).alias(f"max_{c}")]
+    return df.join(means, "city").groupBy("city", "date").agg(F.count(F.lit(1)).cast("double").alias(rows), *sums)
 
 
 def pollen_correlation(weather: DataFrame, air: DataFrame) -> DataFrame:
     """Pearson correlation of grass pollen with four weather measures over same-city,
     same-hour row pairs, each pair counted once per occurrence."""
-    wcols = list(CORRELATED.values())
-    w = weather.filter(F.col("city").isNotNull()).groupBy("city", "date").agg(
-        F.count(F.lit(1)).cast("double").alias("w_rows"), *_side_sums(weather, wcols, "w", False))
-    g = valid("grass_pollen")
-    a = air.filter(F.col("city").isNotNull()).groupBy("city", "date").agg(
-        F.count(g).cast("double").alias("a_n"), F.sum(g).alias("a_s"), F.sum(g * g).alias("a_q"))
-    hours = w.join(a, ["city", "date"])
-    sums = [F.sum(F.col("w_rows") * F.col("a_n")).alias("n_pairs")]
-    for name, c in CORRELATED.items():
-        wn, ws, wq = F.col(f"wn_{c}"), F.col(f"ws_{c}"), F.col(f"wq_{c}")
-        an, as_, aq = F.col("a_n"), F.col("a_s"), F.col("a_q")
-        sums += [F.sum(wn * an).alias(f"{name}_n"), F.sum(ws * an).alias(f"{name}_sx"),
-                 F.sum(as_ * wn).alias(f"{name}_sy"), F.sum(ws * as_).alias(f"{name}_sxy"),
-                 F.sum(wq * an).alias(f"{name}_sxx"), F.sum(aq * wn).alias(f"{name}_syy")]
-    per_city = hours.groupBy("city").agg(*sums)
-    return per_city.select(
+    y = "grass_pollen"
+    hours = _centred_hours(weather, list(CORRELATED.values()), "w_rows").join(
+        _centred_hours(air, [y], "a_rows"), ["city", "date"])
+    yn, ys, yq = F.col(f"n_{y}"), F.col(f"s_{y}"), F.col(f"q_{y}")
+    sums = [F.sum(F.col("w_rows") * yn).alias("n_pairs")]
+    for name, x in CORRELATED.items():
+        xn, xs, xq = F.col(f"n_{x}"), F.col(f"s_{x}"), F.col(f"q_{x}")
+        paired = (xn > 0) & (yn > 0)
+        sums += [F.sum(xn * yn).alias(f"{name}_n"), F.sum(xs * yn).alias(f"{name}_sx"), F.sum(ys * xn).alias(f"{name}_sy"),
+                 F.sum(xs * ys).alias(f"{name}_sxy"), F.sum(xq * yn).alias(f"{name}_sxx"), F.sum(yq * xn).alias(f"{name}_syy")]
+        sums += [F.min(F.when(paired, F.col(f"min_{c}"))).alias(f"{name}_{s}0") for c, s in ((x, "x"), (y, "y"))]
+        sums += [F.max(F.when(paired, F.col(f"max_{c}"))).alias(f"{name}_{s}1") for c, s in ((x, "x"), (y, "y"))]
+    return hours.groupBy("city").agg(*sums).select(
         "city", F.col("n_pairs").cast("bigint").alias("n_pairs"),
-        *[_pearson(*[F.col(f"{name}_{s}") for s in ("n", "sx", "sy", "sxy", "sxx", "syy")])
-          .alias(f"corr_{name}") for name in CORRELATED])
+        *[_pearson(name).alias(f"corr_{name}") for name in CORRELATED])
 
 
 def weather_pollen_correlation(spark: SparkSession, base: str) -> DataFrame:

@@ -23,7 +23,10 @@ CSV_OPTIONS = {
     "nullValue": "",
 }
 # Written empty text is quoted so that it reads back as "" while a bare empty field is null.
-CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "maxRecordsPerFile": "1000000"}
+# No field holds this text, so only bare empty fields are null. Quoted fields may hold line breaks; such files
+# cannot be split, which is why written files are bounded.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def export_csv(df: DataFrame, destination: str, single_file: bool = False) -> None:
@@ -38,7 +41,7 @@ def export_csv(df: DataFrame, destination: str, single_file: bool = False) -> No
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export with a declared schema (no inference)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def format_for(destination: str) -> str:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.feeds import AIR_HOURLY_SCHEMA, AIR_MEASURES
+from envseries.session import work_table
+from envseries.sinks.writers import replace_table
 from envseries.sources.tables import read_table
 
 HEADER = ",".join(AIR_HOURLY_SCHEMA.fieldNames())
@@ -52,7 +54,7 @@ def parse_lines(lines: DataFrame) -> ParsedLines:
     body = lines.filter((F.col("line") != HEADER) & (F.col("line") != ""))
     ddl = ", ".join(f"`f{i}` STRING" for i in range(N_FIELDS))
     parsed = body.withColumn("_n", _field_count(F.col("line"))).withColumn(
-        "_f", F.from_csv(F.col("line"), ddl, {"escape": '"', "nullValue": "\u0000"}))
+        "_f", F.explode(F.array(F.from_csv(F.col("line"), ddl, {"escape": '"', "nullValue": "\u0000"}))))
     f = {name: F.col(f"_f.f{i}") for i, name in enumerate(names)}
     date_ok = f["date"].rlike(DATE_PATTERN)
     date = F.when(date_ok, F.substring(f["date"], 1, 19).try_cast("timestamp_ntz"))
@@ -78,5 +80,7 @@ def parse_lines(lines: DataFrame) -> ParsedLines:
 
 
 def scan_csv_exports(spark: SparkSession, base: str) -> DataFrame:
-    """Typed rows of the stored CSV export lines; unparsable lines are left out."""
-    return parse_lines(read_table(spark, base, "csv_lines")).rows
+    """Typed rows of the stored CSV export lines; unparsable lines go to a table of their own, with a reason."""
+    parsed = parse_lines(read_table(spark, base, "csv_lines"))
+    replace_table(parsed.quarantine, work_table(spark, "csv_quarantine"))
+    return parsed.rows

@@ -1,5 +1,6 @@
 """Statistical jobs against brute-force computations over the same rows."""
 
+import datetime
 import math
 import os
 
@@ -99,11 +100,38 @@ def test_approximations_within_their_bounds(spark, odd):
         assert math.floor(0.95 * e) <= r.approx_cities <= math.ceil(1.05 * e)
 
 
-def test_salted_join_equals_plain_join(spark, odd):
+def test_split_join_equals_plain_join(spark, odd):
     weather, air = read_table(spark, odd, "weather_hourly"), read_table(spark, odd, "air_hourly")
-    salted = combine.combine(weather, air, "day", rows_per_split=5)
-    plain = combine.combine(weather, air, "day", rows_per_split=10 ** 12)
-    assert salted.count() == plain.count()
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-    hot = combine.hot_keys(air.select(F.col("event_date").alias("_k"), "city"), ["_k", "city"], 5)
-    assert hot.filter(F.col("_splits") > 1).count() > 0
+    split, plain = combine.combine(weather, air, "day", 5), combine.combine(weather, air, "day", 10 ** 9)
+    assert split.count() == plain.count()
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_pairs_of_a_key_with_many_rows_on_one_side_are_spread(spark):
+    many, few = spark.range(2000).selectExpr("1 AS k", "id AS a"), spark.range(3).selectExpr("1 AS k", "id AS b")
+    for left, right in ((many, few), (few, many)):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        pairs = combine.split_join(left, right, ["k"], 50)
+        tasks = pairs.groupBy(F.spark_partition_id()).count().collect()
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        assert sum(r["count"] for r in tasks) == 6000 and len(tasks) > 1
+
+
+def _hours(spark, columns, values):
+    """Hourly rows of one invented city."""
+    start = datetime.datetime(2024, 1, 1)
+    rows = [("A", start + datetime.timedelta(hours=i), *v) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "city string, date timestamp_ntz, " + ", ".join(f"{c} double" for c in columns))
+
+
+def test_correlation_of_constant_and_of_shifted_series(spark):
+    x = [float(v) for v in (3, 1, 4, 1, 5, 9, 2, 6)]
+    weather = _hours(spark, list(models.CORRELATED.values()), [(v + 1e9, 0.1, v, 2.3) for v in x])
+    row = models.pollen_correlation(weather, _hours(spark, ["grass_pollen"], [(v * v,) for v in x])).first()
+    expected = np.corrcoef(x, np.square(x))[0, 1]
+    assert row.corr_temperature == pytest.approx(expected) and row.corr_wind_speed == pytest.approx(expected)
+    assert row.corr_humidity is None and row.corr_precipitation is None
+    flat = models.pollen_correlation(weather, _hours(spark, ["grass_pollen"], [(0.1,)] * 8)).first()
+    assert flat.corr_temperature is None and flat.n_pairs == 8
