@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 LETTER, NUMBER, SPACE, OTHER, END = range(5)
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 500_000
 
 
 @functools.cache
