@@ -78,23 +78,34 @@ def fit(features: np.ndarray, languages: np.ndarray) -> LanguageModel:
     return LanguageModel(groups, family_weights, pairs)
 
 
-def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
-    """Fit on about ``per_language`` texts of each language, chosen by a hash of text and language.
+def sampled_texts(labelled: DataFrame, per_language: int) -> DataFrame | None:
+    """At most about ``per_language`` different texts of each language, chosen by a hash of the text. None without any row.
 
-    ``labelled`` has columns ``text`` and ``lang``. Rows that lack either teach nothing. None without any row.
+    Copies of a text count once, so that a large group of them can't fill the sample.
     """
-    labelled = labelled.where("text is not null and lang is not null")
+    labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))])
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    return labelled.where(place < share[F.col("lang")]).distinct()
+
+
+def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
+    """Fit on a sample of at most about ``per_language`` texts of each language.
+
+    ``labelled`` has columns ``text`` and ``lang``. Rows that lack either teach nothing. None without any row.
+    """
+    texts = sampled_texts(labelled, per_language)
+    if texts is None:
+        return None
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         rows = trigram_features(texts.tolist(), letters_only=True)
         return pd.Series([row.astype(np.float16).tobytes() for row in rows], dtype=object)
-    sample = labelled.where(place < share[F.col("lang")]).select("lang", features("text").alias("x")).toPandas()
+    sample = texts.select("lang", features("text").alias("x")).toPandas()
     if sample.empty:
         return None
     x = np.frombuffer(b"".join(map(bytes, sample["x"])), dtype=np.float16).reshape(len(sample), -1).astype(np.float32)

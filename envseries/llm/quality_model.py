@@ -102,8 +102,8 @@ def co_train(views: list[np.ndarray], good: np.ndarray, rounds: int = ROUNDS) ->
 
 
 def _first_ids(ids: DataFrame, most: int) -> pd.DataFrame:
-    """At most ``most`` rows, by a hash of their id."""
-    return ids.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).toPandas()
+    """At most ``most`` different rows, by a hash of their id."""
+    return ids.where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).toPandas()
 
 
 def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_SAMPLE, pool: int = POOL_SAMPLE) -> QualityModel | None:
@@ -118,8 +118,8 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_SAMPLE, p
     def features(texts: pd.Series) -> pd.Series:
         rows = trigram_features(texts.fillna("").tolist(), letters_only=False, dimensions=TEXT_DIMENSIONS)
         return pd.Series([row.astype(np.float16).tobytes() for row in rows], dtype=object)
-    sample = docs.where(F.col("doc_id").isin(ids)).select("doc_id", *PAGE_COLUMNS, features("text").alias("x")).toPandas()
-    sample = sample.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
+    rows = docs.where(F.col("doc_id").isin(ids)).dropDuplicates(["doc_id"])
+    sample = rows.select("doc_id", *PAGE_COLUMNS, features("text").alias("x")).toPandas().sort_values("doc_id", ignore_index=True)
     good = sample["doc_id"].map(known.set_index("doc_id")["quality"]).to_numpy(dtype=np.float64)
     if len(set(good[~np.isnan(good)][::5])) < 2:
         return None

@@ -157,6 +157,14 @@ def test_language_of_held_out_documents(spark, sf0001):
     assert {tuple(r[0]) for r in blank.select(language_id.language(blank["text"], model)).collect()} == {("und", 0.0)}
 
 
+def test_copies_do_not_fill_the_samples(spark):
+    copies = spark.range(3000).selectExpr("id as doc_id", "'one text' as text", "'en' as lang")
+    others = spark.range(3000).selectExpr("id as doc_id", "concat('text ', id) as text", "'de' as lang")
+    told = language_id.sampled_texts(copies.unionByName(others), 6000).groupBy("lang").count().collect()
+    assert {tuple(r) for r in told} == {("en", 1), ("de", 3000)}
+    assert 200 < lm_score.sampled_texts(copies, 0.1).count() < 400
+
+
 def test_quality_ranks_held_out_rows():
     random = np.random.default_rng(5)
     good = (random.random(3000) < 0.7).astype(float)
