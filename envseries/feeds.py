@@ -130,6 +130,15 @@ CSV_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+AIR_DAILY_ARCHIVE_SCHEMA = T.StructType([
+    T.StructField("location_id", T.LongType()),
+    T.StructField("event_date", T.DateType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("avg_pm10", T.DoubleType()),
+    T.StructField("avg_pm2_5", T.DoubleType()),
+    T.StructField("avg_european_aqi", T.DoubleType()),
+])
+
 TABLE_SCHEMAS = {
     "air_hourly": AIR_HOURLY_SCHEMA,
     "weather_hourly": WEATHER_HOURLY_SCHEMA,
@@ -140,4 +149,5 @@ TABLE_SCHEMAS = {
     "geocode_replies": GEOCODE_REPLIES_SCHEMA,
     "severity_bands": SEVERITY_BANDS_SCHEMA,
     "csv_lines": CSV_LINES_SCHEMA,
+    "air_daily_archive": AIR_DAILY_ARCHIVE_SCHEMA,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from envseries.functions import utc_date, valid
+from envseries.functions import any_true, utc_date, valid
 from envseries.operators.daily import ranked_head
 from envseries.sources.tables import read_table
 
@@ -92,19 +92,43 @@ def monthly_city_rank(spark: SparkSession, base: str) -> DataFrame:
     return city_rank_by_month(_air(spark, base))
 
 
+PERCENTILES = {"median_pm2_5": 0.5, "p90_pm2_5": 0.9}
+
+
 def exact_percentiles(air: DataFrame) -> DataFrame:
     """Exact interpolated median and 90th percentile of pm2_5 per city-day.
 
-    Values are first counted per (city-day, value); the exact ``percentile`` aggregate
-    then weighs each distinct value by its count, so a city-day's state is its
-    distinct values rather than every row.
+    A percentile lies between the values of two neighbouring ranks.  Values are counted, and
+    the counts summed by whole number; running totals of these tell which whole numbers hold
+    the wanted ranks.  Only the values there are ranked one by one, each whole number apart,
+    so no task ever holds all values of a city-day.
     """
-    hist = (air.select("event_date", "city", valid("pm2_5").alias("v")).filter(F.col("v").isNotNull())
-            .groupBy("event_date", "city", "v").agg(F.count(F.lit(1)).alias("c")))
-    return hist.groupBy("event_date", "city").agg(
-        F.sum("c").cast("bigint").alias("n_values"),
-        F.percentile("v", 0.5, F.col("c")).alias("median_pm2_5"),
-        F.percentile("v", 0.9, F.col("c")).alias("p90_pm2_5"))
+    group, step = ["event_date", "city"], ["event_date", "city", "step"]
+    values = (air.select("event_date", "city", valid("pm2_5").alias("v")).filter(F.col("v").isNotNull())
+              .groupBy("event_date", "city", "v").agg(F.count(F.lit(1)).alias("c")).withColumn("step", F.floor("v")))
+    by_step = Window.partitionBy(*group).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    steps = values.groupBy(*step).agg(F.sum("c").alias("in_step")).select(
+        *step, (F.sum("in_step").over(by_step) - F.col("in_step")).alias("below"), "in_step",
+        F.sum("in_step").over(Window.partitionBy(*group)).alias("n_values"))
+
+    def ranks(p: float) -> list[F.Column]:
+        place = F.lit(p) * (F.col("n_values") - 1)
+        return [F.floor(place), F.ceil(place)]
+
+    def held(rank: F.Column, first: F.Column, count: str) -> F.Column:
+        return (rank >= first) & (rank < first + F.col(count))
+    wanted = any_true([held(rank, F.col("below"), "in_step") for p in PERCENTILES.values() for rank in ranks(p)])
+    by_value = Window.partitionBy(*step).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = values.join(steps.filter(wanted), step).withColumn(
+        "first", F.col("below") + F.sum("c").over(by_value) - F.col("c"))
+    found = ranked.groupBy(*group, "n_values").agg(
+        *[F.max(F.when(held(rank, F.col("first"), "c"), F.col("v"))).alias(f"{name}_{side}")
+          for name, p in PERCENTILES.items() for side, rank in zip(("low", "high"), ranks(p))])
+
+    def between(name: str, p: float) -> F.Column:
+        place, low, high = F.lit(p) * (F.col("n_values") - 1), F.col(f"{name}_low"), F.col(f"{name}_high")
+        return (low + (place - F.floor(place)) * (high - low)).alias(name)
+    return found.select(*group, "n_values", *[between(name, p) for name, p in PERCENTILES.items()])
 
 
 def exact_daily_percentiles(spark: SparkSession, base: str) -> DataFrame:
@@ -153,7 +177,7 @@ def day_over_day_change(spark: SparkSession, base: str) -> DataFrame:
 def banded_hours(air: DataFrame, bands: DataFrame) -> DataFrame:
     """Readings per city, measure and severity band (lower bound inclusive, upper exclusive).
 
-    The wide rows are unpivoted to the banded measures only and joined to the band
+    The wide rows are unpivoted and joined to the band
     table on the measure with a range condition; the band table is tiny and planned as
     a broadcast when its size allows.  The partial aggregate after the join keeps the
     shuffle to one row per city, measure and band per task.
