@@ -196,29 +196,31 @@ TERMS = ("intercept",) + FEATURES
 
 
 def normal_equations(weather: DataFrame, air: DataFrame) -> DataFrame:
-    """One row with X'X, X'y and n over all same-city, same-hour pairs with valid values.
+    """One row with X'X, X'y and n over all same-city, same-hour pairs with valid values, and the centres ``m_*``.
 
     Per city-hour the weather side holds sums over rows whose four features are all
     valid, the air side sums over rows with valid grass pollen; pair sums are products.
+    Every column is centred on its mean first, as large offsets would cancel the digits of the sums.
     """
     fv = [valid(f) for f in FEATURES]
     ok = reduce(lambda p, q: p & q, [v.isNotNull() for v in fv])
     w = weather.filter(F.col("city").isNotNull()).select("city", "date", *[v.alias(f) for v, f in zip(fv, FEATURES)]) \
         .filter(ok)
-    xs = [F.lit(1.0)] + [F.col(f) for f in FEATURES]
+    g = valid("grass_pollen")
+    means = [v or 0.0 for v in (*w.agg(*map(F.avg, FEATURES)).first(), *air.agg(F.avg(g)).first())]
+    xs = [F.lit(1.0)] + [F.col(f) - mean for f, mean in zip(FEATURES, means)]
     w_aggs = [F.sum(xs[i] * xs[j]).alias(f"xx_{i}_{j}") for i in range(5) for j in range(i, 5)]
     wh = w.groupBy("city", "date").agg(F.count(F.lit(1)).cast("double").alias("w_n"), *w_aggs[1:],
                                        *[F.sum(xs[i]).alias(f"x_{i}") for i in range(5)])
-    g = valid("grass_pollen")
     ah = air.filter(F.col("city").isNotNull() & g.isNotNull()).groupBy("city", "date").agg(
-        F.count(F.lit(1)).cast("double").alias("a_n"), F.sum(g).alias("a_s"))
+        F.count(F.lit(1)).cast("double").alias("a_n"), F.sum(g - means[-1]).alias("a_s"))
     hours = wh.join(ah, ["city", "date"])
     an, as_ = F.col("a_n"), F.col("a_s")
     total = [F.sum(F.col("w_n") * an).alias("n")]
     total += [F.sum((F.col("w_n") if (i, j) == (0, 0) else F.col(f"xx_{i}_{j}")) * an).alias(f"xx_{i}_{j}")
               for i in range(5) for j in range(i, 5)]
     total += [F.sum(F.col(f"x_{i}") * as_).alias(f"xy_{i}") for i in range(5)]
-    return hours.agg(*total)
+    return hours.agg(*total).select("*", *[F.lit(mean).alias(f"m_{i}") for i, mean in enumerate(means)])
 
 
 def _solve(batches):
@@ -234,6 +236,7 @@ def _solve(batches):
             coef = [None] * 5
             if n >= 5 and np.linalg.matrix_rank(xtx) == 5:
                 coef = list(np.linalg.solve(xtx, xty))
+                coef[0] += r["m_4"] - sum(c * r[f"m_{i}"] for i, c in enumerate(coef[1:]))
             out_schema_rows += [(t, None if c is None else float(c), int(n)) for t, c in zip(TERMS, coef)]
     yield pd.DataFrame(out_schema_rows, columns=["term", "coefficient", "n_pairs"])
 

@@ -69,6 +69,14 @@ def test_regression_matches_least_squares(spark, odd):
         assert got[term].n_pairs == len(p)
 
 
+def test_regression_with_large_offsets(spark):
+    x = np.random.default_rng(2).random((50, 4))
+    weather = _hours(spark, list(models.FEATURES), (x + 1e7).tolist())
+    air = _hours(spark, ["grass_pollen"], (x @ [1, 2, 3, 4] + 5)[:, None].tolist())
+    found = {r.term: r.coefficient for r in models.regression(weather, air).collect()}
+    assert [found[f] for f in models.FEATURES] == pytest.approx([1, 2, 3, 4], rel=1e-5)
+
+
 def test_correlation_matches_pairs(spark, odd):
     p = _pairs(odd)
     got = {r.city: r for r in models.weather_pollen_correlation(spark, odd).collect()}
