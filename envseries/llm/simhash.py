@@ -50,14 +50,26 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return apply(text)
 
 
-def _bytes_at(places: tuple[int, ...]) -> int:
-    mask = sum(0xFF << (8 * p) for p in places)
-    return mask - (1 << 64) if mask >= 1 << 63 else mask
+def _byte(value: Column, place: int) -> Column:
+    return F.shiftright(value, 8 * place).bitwiseAND(F.lit(0xFF)).cast("int")
 
 
 def _shared_bytes(a: str, b: str) -> Column:
     differing = F.col(a).bitwiseXOR(F.col(b))
-    return sum((differing.bitwiseAND(F.lit(_bytes_at((p,)))) == 0).cast("int") for p in range(8))
+    return sum((_byte(differing, p) == 0).cast("int") for p in range(8))
+
+
+def _indexed_places(least: int) -> list[tuple[int, ...]]:
+    """Places of bytes to index together, so that any ``least`` of the eight places hold one of the choices.
+
+    For up to three places these are all choices of that many. For four or more, 20 of the 56 choices
+    of three are enough: with the places in three rings, those within a ring, and those with two
+    places in one ring and one in the next.
+    """
+    if least < 4:
+        return list(itertools.combinations(range(8), least))
+    rings = [(r, r, r) for r in range(3)] + [(0, 0, 1), (1, 1, 2), (0, 2, 2)]
+    return [c for c in itertools.combinations(range(8), 3) if tuple(sorted(p % 3 for p in c)) in rings]
 
 
 def _neighbours(max_flips: int) -> list[int]:
@@ -69,7 +81,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, long_posting:
     """Links that connect all different fingerprints within ``max_bits`` bits, directly or through others.
 
     ``prints`` has one column ``print`` of different values. A posting of the index holds the
-    fingerprints that agree in one choice of ``8 - max_bits`` positional bytes. Short postings are
+    fingerprints that agree in one choice of up to three positional bytes. Short postings are
     joined with themselves. Fingerprints in long postings come from large groups of near copies,
     where pairs would grow with the square of the group: each of them names all values within half
     of ``max_bits`` instead, and is linked to the smallest one that names the same value. Two
@@ -79,27 +91,25 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, long_posting:
     if not 0 < max_bits < 8:
         raise ValueError("max_bits must be from 1 to 7")
     least = 8 - max_bits
-    choices = [(i, _bytes_at(places)) for i, places in enumerate(itertools.combinations(range(8), least))]
-    keys = F.explode(F.array(*[F.struct(F.lit(i).alias("choice"), F.col("print").bitwiseAND(F.lit(mask)).alias("part"))
-                               for i, mask in choices]))
+    keys = [sum((_byte(F.col("print"), p) * (1 << 8 * i) for i, p in enumerate(places)), F.lit(number << 24))
+            for number, places in enumerate(_indexed_places(least))]
     # A few megabytes of fingerprints make many postings: spread them first.
-    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
-    postings = spread.select("print", keys.alias("key")).select("print", "key.*")
-    long_keys = stored(postings.groupBy("choice", "part").agg(F.count("*").alias("n")).where(F.col("n") > long_posting)
-                       .drop("n"))
-    dense = stored(postings.join(long_keys, ["choice", "part"]).select("print").distinct())
+    spread = stored(prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print"))
+    postings = spread.select("print", F.explode(F.array(*keys)).alias("key"))
+    long_keys = stored(postings.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > long_posting).select("key"))
+    dense = stored(postings.join(long_keys, "key").select("print").distinct())
     if dense.isEmpty():
         short = postings
         links = None
     else:
-        short = postings.join(long_keys, ["choice", "part"], "left_anti")
+        short = postings.join(long_keys, "key", "left_anti")
         flips = F.explode(F.array(*map(F.lit, _neighbours((max_bits + 1) // 2)))).alias("flip")
         named = dense.select("print", flips).withColumn("value", F.col("print").bitwiseXOR(F.col("flip")))
         near = F.when(F.bit_count("flip") <= max_bits // 2, F.col("print"))
         firsts = named.groupBy("value").agg(F.min(near).alias("a"), F.count("*").alias("n")).where("n > 1")
         links = named.join(firsts, "value").where("print <> a").select("a", F.col("print").alias("b")).distinct()
-    pairs = (short.select("choice", "part", F.col("print").alias("a"))
-             .join(short.select("choice", "part", F.col("print").alias("b")), ["choice", "part"])
+    pairs = (short.select("key", F.col("print").alias("a"))
+             .join(short.select("key", F.col("print").alias("b")), "key")
              .where((F.col("a") < F.col("b")) & (_shared_bytes("a", "b") >= least)
                     & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
              .select("a", "b").distinct())
