@@ -9,6 +9,7 @@ bitmap of fixed size that holds the benchmark's hashes, so only likely ones are
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -28,9 +29,11 @@ BITMAP_BITS = 1 << 22
 CACHED_WORDS = 150_000
 LITERAL, NUMBER, UNIT, CAPITAL = range(4)
 SENTENCE_END = 4
-UNITS = ("km m cm mm mi ft in kg g mg lb oz l ml h hr hrs hour hours min minute minutes s sec second seconds day days "
+UNITS = frozenset(("km m cm mm mi ft in kg g mg lb oz l ml h hr hrs hour hours min minute minutes s sec second seconds day days "
          "week weeks month months year years % percent $ € £ dollar dollars euro euros cent cents mph km/h m/s °c °f "
-         "miles metres meters kilometres kilometers grams kilograms litres liters degrees").split()
+         "miles metres meters kilometres kilometers grams kilograms litres liters degrees").split())
+ENDS = frozenset(".!?")
+DIGIT = re.compile(r"\d").search
 EDGES = ".,;:!?\"'()[]{}«»“”„‘’…*#&|<>_~`"
 
 
@@ -40,9 +43,9 @@ class _Words(dict):
     def __missing__(self, word: str) -> int:
         plain = word.strip(EDGES)
         lower = plain.lower()
-        kind = (NUMBER if re.search(r"\d", plain) else UNIT if lower in UNITS or word in UNITS
+        kind = (NUMBER if not plain.isalpha() and DIGIT(plain) else UNIT if lower in UNITS or word in UNITS
                 else CAPITAL if plain[:1].isupper() else LITERAL)
-        ends = SENTENCE_END if word.rstrip("\"')]»”’")[-1:] in tuple(".!?") else 0
+        ends = SENTENCE_END if word.rstrip("\"')]»”’")[-1:] in ENDS else 0
         self[word] = code = xxhash.xxh64_intdigest(lower.encode("utf-8", "replace")) & ~15 | kind | ends
         return code
 
@@ -57,7 +60,7 @@ def template(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     split = [t.split() for t in texts]
     sizes = np.array([len(w) for w in split], dtype=np.int64)
     owner = np.repeat(np.arange(len(texts)), sizes)
-    codes = np.fromiter((_words[w] for words in split for w in words), dtype=np.uint64, count=int(sizes.sum()))
+    codes = np.fromiter(map(_words.__getitem__, itertools.chain.from_iterable(split)), dtype=np.uint64, count=int(sizes.sum()))
     kind, own = (codes & np.uint64(3)).astype(np.int8), codes >> np.uint64(4)
     before = np.concatenate([[SENTENCE_END], codes[:-1].astype(np.int64) & SENTENCE_END]).astype(bool)[:len(codes)]
     first = np.concatenate([[True], owner[1:] != owner[:-1]])[:len(codes)]
