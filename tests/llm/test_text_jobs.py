@@ -162,7 +162,14 @@ def test_copies_do_not_fill_the_samples(spark):
     others = spark.range(3000).selectExpr("id as doc_id", "concat('text ', id) as text", "'de' as lang")
     told = language_id.sampled_texts(copies.unionByName(others), 6000).groupBy("lang").count().collect()
     assert {tuple(r) for r in told} == {("en", 1), ("de", 3000)}
-    assert 200 < lm_score.sampled_texts(copies, 0.1).count() < 400
+    known = lm_score.Vocabulary(np.array([lm_score.END_HASH], dtype=np.uint64), np.array([3000]), 3, 9000)
+    assert lm_score.network_texts(copies, known).count() == 3000
+
+
+def test_network_learns_from_every_text(spark):
+    docs = spark.range(8).selectExpr("id as doc_id", "repeat('yes no ', 4000) as text")
+    for row in lm_score.text_scores(docs, docs).collect():
+        assert row["score"] > 0.5 * row["base_score"]
 
 
 def test_quality_ranks_held_out_rows():
