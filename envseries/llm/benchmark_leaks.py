@@ -3,7 +3,8 @@
 Texts are brought to templates: numbers, units after them and names inside a sentence become
 typed placeholders. Windows of template words are joined by hash. A question asked with other
 numbers or names has the same windows; it counts if every placeholder of the question was
-replaced in the same way throughout. Before the join, documents look their windows up in a
+replaced in the same way throughout. As names are told by their capitals, a second set of windows
+takes them as plain words, which finds copies in other case. Before the join, documents look their windows up in a
 bitmap of fixed size that holds the benchmark's hashes, so only likely ones are shuffled.
 """
 
@@ -53,8 +54,8 @@ class _Words(dict):
 _words = _Words()
 
 
-def template(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of some texts: which text, hash of the template word, hash of the word itself, whether it is a slot."""
+def template(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of some texts: which text, hash of the word in lower case, its kind, whether it is a number or unit, or a name."""
     if len(_words) > CACHED_WORDS:
         _words.clear()
     split = [t.split() for t in texts]
@@ -66,16 +67,22 @@ def template(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     first = np.concatenate([[True], owner[1:] != owner[:-1]])[:len(codes)]
     after_number = np.concatenate([[False], kind[:-1] == NUMBER])[:len(codes)] & ~first
     name = (kind == CAPITAL) & ~before & ~first
-    slot = (kind == NUMBER) | (kind == UNIT) & after_number | name
-    return owner, np.where(slot, kind.astype(np.uint64) + np.uint64(1), own + np.uint64(16)), own, slot
+    return owner, own, kind, (kind == NUMBER) | (kind == UNIT) & after_number, name
 
 
 def template_windows(texts: list[str], bitmap: np.ndarray | None = None) -> pd.DataFrame:
     """Windows with enough literal words: row of the text, place in it, hash, and the words in its slots.
 
-    With a bitmap, only windows whose hash it holds.
+    Each place has a window with names as slots (``named``) and one with names as plain words. With a bitmap, only
+    windows whose hash it holds.
     """
-    owner, shape, own, slot = template(texts)
+    owner, own, kind, amount, name = template(texts)
+    return pd.concat([_slot_windows(owner, own, kind, slot, bitmap).assign(named=named)
+                      for named, slot in ((True, amount | name), (False, amount))], ignore_index=True)
+
+
+def _slot_windows(owner: np.ndarray, own: np.ndarray, kind: np.ndarray, slot: np.ndarray, bitmap: np.ndarray | None) -> pd.DataFrame:
+    shape = np.where(slot, kind.astype(np.uint64) + np.uint64(1), own + np.uint64(16))
     at, run = codepoints.windows(shape, owner, WINDOW)
     before = np.concatenate([[0], np.cumsum(slot)])
     wanted = before[at + WINDOW] - before[at] <= WINDOW - MIN_LITERALS
@@ -100,7 +107,7 @@ def _windows(texts: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
                 row = a + found.pop("text").to_numpy()
                 yield pd.concat([pd.DataFrame({i: batch[i].array[row] for i in ids}), found], axis=1)
     types = ", ".join(f"{i} {texts.schema[i].dataType.simpleString()}" for i in ids)
-    return texts.mapInPandas(rows, f"{types}, place int, window long, slots array<long>")
+    return texts.mapInPandas(rows, f"{types}, place int, window long, slots array<long>, named boolean")
 
 
 def _bitmap(windows: DataFrame) -> np.ndarray:
@@ -116,25 +123,28 @@ def _bitmap(windows: DataFrame) -> np.ndarray:
 def leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Documents that hold at least ``min_share`` of a benchmark text's template windows.
 
-    Windows count together while document and benchmark text run in step and each slot value of the
+    Either its windows with names as slots or those with names as plain words have to reach that share; the former
+    are given if both do. Windows count together while document and benchmark text run in step and each slot value of the
     benchmark text stands for one value in the document. ``changed`` tells whether any value differs.
     Benchmark texts under five words, or made of placeholders, have no window and are never found. Null texts
     are empty. ``text_key`` tells apart documents with the same id or none.
     """
     prepare_workers(docs.sparkSession)
     items = _windows(benchmark.select("item_id", "text")).withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
-    sizes = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("item_windows"))
+    sizes = items.groupBy("item_id", "named").agg(F.count_distinct("item_place").alias("item_windows"))
     seen = _windows(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text"), _bitmap(items))
-    runs = seen.join(items, "window").groupBy("doc_id", "text_key", "item_id",
-                                              (F.col("place") - F.col("item_place")).alias("shift")).agg(
+    runs = seen.join(items, ["window", "named"]).groupBy("doc_id", "text_key", "item_id", "named",
+                                                         (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set("item_place").alias("places"),
         F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots")))).alias("values"))
     in_step = F.size("values") == F.size(F.array_distinct(F.col("values.item_slots")))
-    found = runs.where(in_step).groupBy("doc_id", "text_key", "item_id").agg(
+    found = runs.where(in_step).groupBy("doc_id", "text_key", "item_id", "named").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"),
         F.max(F.exists("values", lambda v: v["item_slots"] != v["slots"])).alias("changed"))
-    return found.join(sizes, "item_id").withColumn("share", F.col("windows") / F.col("item_windows")).where(
-        F.col("share") >= min_share)
+    found = found.join(sizes, ["item_id", "named"]).withColumn("share", F.col("windows") / F.col("item_windows"))
+    values = F.struct("windows", "changed", "item_windows", "share")
+    return found.where(F.col("share") >= min_share).groupBy("item_id", "doc_id", "text_key").agg(
+        F.max_by(values, "named").alias("best")).select("item_id", "doc_id", "text_key", "best.*")
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:

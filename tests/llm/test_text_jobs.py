@@ -102,6 +102,7 @@ QUESTION = "Anna buys 12 kg of apples for 30 dollars and then Anna sells 12 kg o
 
 @pytest.mark.parametrize("text,leaks,changed", [
     ("Please answer: " + QUESTION, True, False),
+    ("PLEASE ANSWER: " + QUESTION.upper(), True, False), ("please answer: " + QUESTION.lower(), True, False),
     ("Now " + QUESTION.replace("Anna", "Berta").replace("12", "17"), True, True),
     (QUESTION.replace("12 kg of them", "99 kg of them").replace("then Anna", "then Carl").replace("does Anna", "does Dora"), False, None),
     ("A text about apples and nothing else that anybody could ask about.", False, None), ("", False, None), (None, False, None)])
