@@ -72,7 +72,7 @@ def blocks(page: str | None) -> list[tuple[str, str, bool]]:
             parts.append(page[at:tag.start()])
         at = tag.end()
         closing, name = tag[1], (tag[2] or "").lower()
-        if not name or name in INLINE and not tag[3]:
+        if not name or name in INLINE and name not in stack and (closing or not tag[3]):
             continue
         if name in VOID:
             if not hidden and name in ("br", "hr"):
@@ -91,7 +91,8 @@ def blocks(page: str | None) -> list[tuple[str, str, bool]]:
         labels = _names(tag[3]) if tag[3] else []
         words = {word for label in labels for word in re.split(r"[-_]+", label)}
         low = name in NO_TEXT or bool(words & NO_TEXT_CLASSES) or not article and (name in PAGE_HEADER or bool(words & PAGE_HEADER))
-        if name in INLINE and not low or tag[3].endswith("/"):
+        # Within an open inline element, others of its name are kept too, so that each closing tag ends its own.
+        if name in INLINE and not low and name not in stack or tag[3].endswith("/"):
             continue
         if name not in INLINE:
             close_block()

@@ -141,6 +141,14 @@ def test_main_text_of_a_page():
     assert html_text.main_text(None, set()) == html_text.main_text("<", set())[1:] == ""
 
 
+@pytest.mark.parametrize("page,text", [
+    ('<body><a class="skip-nav">Skip</a><article><p>Story</article>', "Story"),
+    ('<p>A <span class="ad">x</span> B</p>', "A B"),
+    ('<p>A <span class="ad">x <span>y</span> z</span> B</p>', "A B")])
+def test_hidden_inline_elements_end(page, text):
+    assert html_text.main_text(page, set()) == text
+
+
 def test_repeated_branches_of_a_site_go(spark):
     rows = [(i, "http://a.b/x", f"<div class=more>Read on</div><p>Story {i}</p>") for i in range(30)] + [(None, None, None)]
     found = html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
