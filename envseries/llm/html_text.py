@@ -30,7 +30,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 CLOSED_BY_THEMSELVES = {"p", "li", "dt", "dd", "tr", "td", "th", "option", "thead", "tbody"}
-NO_TEXT = {"nav", "footer", "aside", "form", "head", "menu", "dialog", "button", "select", "figure"}
+NO_TEXT = {"nav", "footer", "aside", "form", "head", "menu", "dialog", "button", "select"}
 NO_TEXT_CLASSES = {"ad", "ads", "advert", "advertisement", "banner", "sponsored", "sponsor", "promo", "cookie", "cookies",
                    "consent", "notice", "notices", "gdpr", "popup", "modal", "newsletter", "subscribe", "comment",
                    "comments", "disqus", "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs",
@@ -45,25 +45,31 @@ def _names(attributes: str) -> list[str]:
 def blocks(page: str | None) -> list[tuple[str, str, bool]]:
     """The text blocks of a page, in order: the branch each is in, its text, and whether it is in an article.
 
-    Elements that hold no text of the page by their kind or class are left out.
+    Elements that hold no text of the page by their kind or class are left out, unless the main element or the page's
+    longest article is in them. Shorter articles in them are comments or teasers.
     """
     page = page or ""
-    found: list[tuple[str, str, bool]] = []
+    found: list[tuple[str, str, bool, tuple[int, ...], int]] = []
+    outside: list[tuple] = []
     stack: list[str] = []
     names: list[str] = []
     parts: list[str] = []
     at, hidden, article = 0, 0, 0
+    # The element that hides the current place; those around the current article that would hide it; and that article.
+    hider, within, number = 0, (), 0
 
     def close_block() -> None:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                found.append(("/".join(names), text, bool(article)))
+                found.append(("/".join(names), text, bool(article), within, number))
             parts.clear()
 
     def leave(depth: int) -> None:
-        nonlocal hidden, article
+        nonlocal hidden, article, hider, within, number
         del stack[depth:], names[depth:]
+        while outside and outside[-1][0] > depth:
+            _, hidden, article, hider, within, number = outside.pop()
         hidden = hidden if hidden <= depth else 0
         article = article if article <= depth else 0
 
@@ -100,14 +106,33 @@ def blocks(page: str | None) -> list[tuple[str, str, bool]]:
                 leave(len(stack) - 1)
         stack.append(name)
         names.append(".".join([name, *labels[:1]]))
-        if low and not hidden and name != "body":
-            hidden = len(stack)
-        if not article and (name in ("article", "main") or "main" in labels):
-            article = len(stack)
+        if low and not hidden and name not in ("html", "body"):
+            hidden, hider = len(stack), at
+        if name in ("article", "main") or "main" in labels:
+            if hidden:
+                outside.append((len(stack), hidden, article, hider, within, number))
+                if name != "main":
+                    within, number = (*within, hider), at
+                hidden, article = 0, len(stack)
+            article = article or len(stack)
     if not hidden:
         parts.append(page[at:])
     close_block()
-    return found
+    return _without_side_articles(found)
+
+
+def _without_side_articles(found: list[tuple[str, str, bool, tuple[int, ...], int]]) -> list[tuple[str, str, bool]]:
+    """The blocks outside hidden elements, and those in the hidden elements around the longest article."""
+    plain = [block for block in found if not block[3]]
+    if len(plain) < len(found):
+        shown = [block for block in plain if block[2]] or plain
+        sizes = {((), 0): sum(len(text) for _, text, *_ in shown)}
+        for _, text, _, within, number in found:
+            if within:
+                sizes[within, number] = sizes.get((within, number), 0) + len(text)
+        longest = max(sizes, key=sizes.get)[0]
+        found = [block for block in found if block[3] == longest[:len(block[3])]]
+    return [block[:3] for block in found]
 
 
 def _branch(name: str) -> int:

@@ -149,6 +149,17 @@ def test_hidden_inline_elements_end(page, text):
     assert html_text.main_text(page, set()) == text
 
 
+@pytest.mark.parametrize("page,text", [
+    ('<div class="content-sidebar-wrap"><article><p>Story</article><p>x</div>', "Story"),
+    ('<p>Menu and more</p><main class="search-page"><p>Story</main>', "Story"),
+    ('<main><h1>T</h1><div class="has-sidebar"><article>One</article><article>Two</article></div></main>', "T\nOne\nTwo"),
+    ('<main><p>A long story</main><div id="comments"><article>Nice!</article></div>', "A long story"),
+    ('<p>A long story</p><aside><article>Teaser</article></aside>', "A long story"),
+    ('<article><p>Story<figure><pre>code</pre><figcaption>Caption</figcaption></figure></article>', "Story\ncode\nCaption")])
+def test_articles_are_not_hidden(page, text):
+    assert html_text.main_text(page, set()) == text
+
+
 def test_repeated_branches_of_a_site_go(spark):
     rows = [(i, "http://a.b/x", f"<div class=more>Read on</div><p>Story {i}</p>") for i in range(30)] + [(None, None, None)]
     found = html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
