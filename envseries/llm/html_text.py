@@ -4,7 +4,8 @@ Pages of one host share their layout. Their element trees are merged: each branc
 its elements and classes, gathers how often each content occurs in it over all pages of the
 host. Branches whose content hardly varies (notices, teasers, share bars) have low entropy and
 are of low importance; so are elements whose kind or class says that they hold no text of the
-page. Both are cut out of each page, and the blocks that remain are its text.
+page. The text of a page is its article without such elements. Pages without an article also
+lose their branches of low importance; in articles these can be headings that many pages share.
 """
 
 from __future__ import annotations
@@ -167,11 +168,10 @@ def unimportant_branches(pages: DataFrame, min_importance: float = MIN_IMPORTANC
 
 
 def main_text(page: str | None, low: set[int]) -> str:
-    """The blocks of a page's article, or of the whole page if it has none, without those in unimportant branches."""
+    """The blocks of a page's article; if it has none, those of the whole page that are not in unimportant branches."""
     found = blocks(page)
-    if any(in_article for *_, in_article in found):
-        found = [block for block in found if block[2]]
-    return "\n".join(text for branch, text, _ in found if not low or _branch(branch) not in low)
+    article = [text for _, text, in_article in found if in_article]
+    return "\n".join(article or [text for branch, text, _ in found if not low or _branch(branch) not in low])
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

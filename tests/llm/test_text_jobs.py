@@ -166,6 +166,12 @@ def test_repeated_branches_of_a_site_go(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Story {i}" for i in range(30)} | {None: ""}
 
 
+def test_headings_that_articles_share_stay(spark):
+    rows = [(i, "http://a.b/x", f"<article><h2>Summary</h2><p>Story {i}</p></article>") for i in range(30)]
+    found = html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Summary\nStory {i}" for i in range(30)}
+
+
 def test_language_of_held_out_documents(spark, sf0001):
     docs = documents(spark, sf0001).set_index("doc_id")
     found = language_id.document_languages(spark, sf0001).toPandas().set_index("doc_id")
