@@ -84,7 +84,8 @@ def sampled_texts(labelled: DataFrame, per_language: int) -> DataFrame | None:
     Copies of a text count once, so that a large group of them can't fill the sample.
     """
     labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    different = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    counts = {row["lang"]: row["texts"] for row in different.collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))])

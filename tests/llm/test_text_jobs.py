@@ -192,6 +192,11 @@ def test_copies_do_not_fill_the_samples(spark):
     assert lm_score.network_texts(copies, known).count() == 3000
 
 
+def test_copies_do_not_shrink_the_sample_of_a_language(spark):
+    texts = spark.range(20000).selectExpr("if(id < 500, concat('text ', id), 'one text') as text", "'en' as lang")
+    assert language_id.sampled_texts(texts, 800).count() == 501
+
+
 def test_network_learns_from_every_text(spark):
     docs = spark.range(8).selectExpr("id as doc_id", "repeat('yes no ', 4000) as text")
     for row in lm_score.text_scores(docs, docs).collect():
