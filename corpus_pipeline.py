@@ -19,11 +19,11 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; documents of which nothing is left go."""
+    """All documents, without the lines that ten or more of them share. A text of which nothing is left is empty."""
     found = line_dedup.without_common_lines(docs)
     others = [F.col(f"doc.{name}").alias(name) for name in docs.columns if name not in ("text", "n_chars")]
     text = F.col("kept.text")
-    return found.where("kept.n_dropped = 0 or trim(kept.text) <> ''").select(
+    return found.select(
         *others, text.alias("text"), F.length(text).cast("long").alias("n_chars")).select(*docs.columns)
 
 
