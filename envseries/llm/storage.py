@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from envseries.session import checkpoint_root, ship_package
+from envseries.session import checkpoint_root, fresh_path, ship_package
 
 ROWS_AT_ONCE = 2000
 
@@ -21,3 +21,10 @@ def stored(df: DataFrame) -> DataFrame:
     """Compute a frame once into the folder named by ``spark.checkpoint.dir`` and read it from there."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Like ``stored``, but as Parquet: later reads take only the columns they need, and Spark knows the size."""
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
