@@ -8,8 +8,8 @@ Documents with the same set of shingles form one class. Two steps leave few clas
    shingles, so that each set is indexed by a short prefix. Frequent shingles would make long postings:
    there the prefix is longer, and pairs of shingles are indexed.
 
-Every posting first compares its most typical class with all others, which joins large groups of near copies.
-Only classes that are still apart after that are compared with each other.
+Every posting first compares its most typical class, its centre, with all others, which joins large groups of near
+copies. Only classes that are still apart after that are compared with each other.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ PERCENT = 85
 FREQUENT = 64
 SAMPLED = 4
 LARGE_SET = 64
+GROUP_PART = 256
 
 
 def shingle_sets(texts: list[str | None], shingle_words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -123,26 +124,66 @@ def _signatures(percent: int):
 
 
 def _possible(percent: int) -> Column:
-    """Whether two sets can be similar, by their sizes and by how many of their shingles occur elsewhere."""
+    """Whether two sets can be similar, by their sizes and by how many of their shingles occur elsewhere.
+
+    Holds for groups of sets, too, given the smallest size and the largest number in each.
+    """
     least = F.least("a.room", "b.room")
     return 100 * least >= percent * (F.col("a.n") + F.col("b.n") - least)
 
 
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = np.concatenate([x, y])
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of classes whose sets have at least ``percent`` of their union in common."""
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        def shared(x: np.ndarray, y: np.ndarray) -> int:
-            both = np.concatenate([x, y])
-            both.sort()
-            return int((both[1:] == both[:-1]).sum())
-        counts = [(shared(x, y), len(x) + len(y)) for x, y in zip(left, right)]
-        return pd.Series([100 * both >= percent * (total - both) for both, total in counts], dtype=bool)
+        return pd.Series([_alike(x, y, percent) for x, y in zip(left, right)], dtype=bool)
     left = sets.select(F.col("class").alias("b"), F.col("shingles").alias("left"))
     right = sets.select(F.col("class").alias("a"), F.col("shingles").alias("right"))
     return pairs.join(left, "b").join(right, "a").where(alike("left", "right")).select("a", "b")
 
 
+def _links_within_groups(index: DataFrame, centres: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Further links between classes that share a posting but are not connected yet.
+
+    All postings with the same centre form one group. Its sets are dealt into parts of a few hundred, and each two
+    parts meet in a task, which compares those that can be similar. So sets travel, not pairs.
+    """
+    roots = components(links).select(F.col("node").alias("class"), "root")
+    members = saved(index.join(centres, "entry").where("class <> centre").select("centre", "class", "n", "room").distinct()
+                    .join(roots, "class", "left").withColumn("root", F.coalesce("root", "class")), "members")
+    open_groups = members.groupBy("centre").agg(
+        F.min("n").alias("n"), F.max("room").alias("room"), F.ceil(F.count("*") / GROUP_PART).cast("int").alias("parts"),
+        F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    part = F.pmod(F.hash("class"), F.col("parts"))
+    dealt = (members.alias("a").join(open_groups.alias("b"), "centre").where(_possible(percent))
+             .select("centre", "class", "a.n", "a.room", "root", "parts").join(sets.select("class", "shingles"), "class")
+             .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).drop("parts", "other"))
+
+    def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        n, room, root, side = (rows[name].to_numpy() for name in ("n", "room", "root", "part"))
+        crossing = rows["low"].iloc[0] != rows["high"].iloc[0]
+        shingles, found = rows["shingles"].tolist(), []
+        for at in range(len(rows) - 1):
+            later = slice(at + 1, None)
+            least = np.minimum(room[at], room[later])
+            able = (root[later] != root[at]) & (100 * least >= percent * (n[at] + n[later] - least))
+            if crossing:
+                able &= side[later] != side[at]
+            found += [(at, at + 1 + k) for k in np.flatnonzero(able).tolist() if _alike(shingles[at], shingles[at + 1 + k], percent)]
+        names = rows["class"].to_numpy()
+        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": names[pairs[:, 0]], "b": names[pairs[:, 1]]})
+    return dealt.groupBy("centre", "low", "high").applyInPandas(compared, "a long, b long")
+
+
 def class_links(docs: DataFrame, classes: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Links ``a``, ``b`` that connect all classes with similar sets, directly or through others.
 
@@ -161,30 +202,21 @@ def class_links(docs: DataFrame, classes: DataFrame, shingle_words: int = SHINGL
     sets = saved(texts.select("class", "n", read("text").alias("shingles")).groupBy("class", "n").agg(
         F.first("shingles").alias("shingles")), "sets")
 
-    shingles = sets.select("class", "n", F.explode("shingles").alias("shingle"))
+    shingles = sets.select("class", F.explode("shingles").alias("shingle"))
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("count")).where("count > 1")
-    known = shingles.join(counts, "shingle").groupBy("class", "n").agg(
-        F.collect_list("shingle").alias("shared"), F.collect_list("count").alias("counts")).where(
+    known = shingles.join(counts, "shingle").groupBy("class").agg(
+        F.collect_list("shingle").alias("shared"), F.collect_list("count").alias("counts"),
+        F.sum("count").alias("uses")).join(sets.select("class", "n"), "class").where(
         F.col("n") - F.size("shared") <= _missing(percent))
-    index = saved(known.select("class", "n", F.size("shared").alias("room"),
+    index = saved(known.select("class", "n", F.size("shared").alias("room"), (F.col("uses") / F.col("n")).alias("usual"),
                                F.explode(_signatures(percent)("n", "shared", "counts")).alias("entry")).distinct(), "index")
-    typical = F.min(F.struct((F.col("n") - F.col("room")).alias("own"), "class", "n", "room"))
+    typical = F.max(F.struct("usual", "class", "n", "room"))
     centres = index.groupBy("entry").agg(typical.alias("a"), F.count("*").alias("members")).where("members > 1")
     first = saved(index.alias("b").join(centres, "entry").where(F.col("b.class") != F.col("a.class")).where(_possible(percent))
                   .select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct(), "pairs")
     links = saved(_similar(first, sets, percent), "links")
 
-    # What is still apart in a posting: groups meet first, and only then the members of two groups.
-    groups = components(links)
-    labelled = saved(index.join(groups.select(F.col("node").alias("class"), "root"), "class", "left")
-                     .withColumn("root", F.coalesce("root", "class")), "labelled")
-    present = labelled.select("entry", "root").distinct()
-    apart = present.withColumnRenamed("root", "low").join(present.withColumnRenamed("root", "high"), "entry").where("low < high")
-    second = (apart.join(labelled.select("entry", F.col("root").alias("low"), F.struct("class", "n", "room").alias("a")), ["entry", "low"])
-              .join(labelled.select("entry", F.col("root").alias("high"), F.struct("class", "n", "room").alias("b")), ["entry", "high"])
-              .where(_possible(percent)).select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct())
-    tried = first.unionByName(first.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return links.unionByName(_similar(second.join(tried, ["a", "b"], "left_anti"), sets, percent))
+    return links.unionByName(_links_within_groups(index, centres.select("entry", F.col("a.class").alias("centre")), links, sets, percent))
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
