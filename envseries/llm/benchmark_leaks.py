@@ -96,7 +96,10 @@ def _slot_windows(owner: np.ndarray, own: np.ndarray, kind: np.ndarray, slot: np
 
 
 def _windows(texts: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
-    """The windows of a frame whose last column is ``text``, with its other columns."""
+    """The windows of a frame whose last column is ``text``, with its other columns.
+
+    These travel as text, since pandas would round large numbers next to a null.
+    """
     ids = texts.columns[:-1]
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,8 +109,10 @@ def _windows(texts: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
                 found = template_windows(values[a:b], bitmap)
                 row = a + found.pop("text").to_numpy()
                 yield pd.concat([pd.DataFrame({i: batch[i].array[row] for i in ids}), found], axis=1)
-    types = ", ".join(f"{i} {texts.schema[i].dataType.simpleString()}" for i in ids)
-    return texts.mapInPandas(rows, f"{types}, place int, window long, slots array<long>, named boolean")
+    types = ", ".join(f"{i} string" for i in ids)
+    found = texts.select(*(F.col(i).cast("string") for i in ids), "text").mapInPandas(
+        rows, f"{types}, place int, window long, slots array<long>, named boolean")
+    return found.withColumns({i: F.col(i).cast(texts.schema[i].dataType) for i in ids})
 
 
 def _bitmap(windows: DataFrame) -> np.ndarray:
@@ -149,8 +154,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """The documents without any benchmark text, with their own columns."""
-    found = leaks(docs, benchmark, min_share).select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64(docs["text"]) == F.col("key")), "left_anti")
+    found = leaks(docs, benchmark, min_share).select("doc_id", "text_key").distinct()
+    rows = docs.select(F.struct("*").alias("doc"))
+    return rows.join(found, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_key")),
+                     "left_anti").select("doc.*")
 
 
 def leaked_benchmark_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,14 +43,14 @@ def _line_hashes(min_chars: int):
             rows = np.repeat(np.arange(len(batch)), sizes)
             yield pd.DataFrame({"high": np.array(high, dtype=np.uint64).view(np.int64),
                                 "low": np.array(low, dtype=np.uint64).view(np.int64),
-                                "doc_id": batch["doc_id"].array[rows], "text_key": batch["text_key"].array[rows],
+                                "id_key": batch["id_key"].array[rows], "text_key": batch["text_key"].array[rows],
                                 "place": np.array(places, dtype=np.int32)})
     return hashes
 
 
 def _first_occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From sorted occurrences: the first of every line in every document, with the places of all of them there."""
-    key = ["high", "low", "doc_id", "text_key"]
+    key = ["high", "low", "id_key", "text_key"]
     held = None
     for batch in batches:
         rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
@@ -58,8 +58,8 @@ def _first_occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
             continue
         same = np.ones(len(rows) - 1, dtype=bool)
         for name in key:
-            values, missing = rows[name].fillna(0).to_numpy(), rows[name].isna().to_numpy()
-            same &= (values[1:] == values[:-1]) & (missing[1:] == missing[:-1])
+            values = rows[name].to_numpy()
+            same &= values[1:] == values[:-1]
         starts = np.concatenate([[0], np.flatnonzero(~same) + 1])
         held = rows.iloc[starts[-1]:]
         yield _with_places(rows, starts[:-1], starts[1:])
@@ -73,12 +73,13 @@ def _with_places(rows: pd.DataFrame, starts: np.ndarray, stops: np.ndarray) -> p
     return rows.iloc[starts].drop(columns="place").reset_index(drop=True).assign(places=places)
 
 
-def _text_key() -> Column:
-    return F.xxhash64("text").alias("text_key")
+def _keys(document: str = "") -> list[Column]:
+    """Hashes of a document's id and text. They are never null, which would have pandas round the ids next to it."""
+    return [F.xxhash64(f"{document}doc_id").alias("id_key"), F.xxhash64(f"{document}text").alias("text_key")]
 
 
 def line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Compressed bitmaps of the lines to keep: columns ``doc_id``, ``text_key``, ``keep``.
+    """Compressed bitmaps of the lines to keep: columns ``id_key``, ``text_key``, ``keep``.
 
     A line goes if its key, which is the line without ASCII white space at its ends and with A-Z in
     lower case, has at least ``min_chars`` characters and occurs in at least ``min_documents``
@@ -86,15 +87,14 @@ def line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
     rows with one id and different texts are different documents, and so are different texts without an id.
     """
     prepare_workers(docs.sparkSession)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    lines = docs.select("doc_id", "text", _text_key()).mapInPandas(
-        _line_hashes(min_chars), f"high long, low long, doc_id {id_type}, text_key long, place int")
-    order = ["high", "low", "doc_id", "text_key"]
+    lines = docs.select("text", *_keys()).mapInPandas(
+        _line_hashes(min_chars), "high long, low long, id_key long, text_key long, place int")
+    order = ["high", "low", "id_key", "text_key"]
     occurrences = stored(lines.repartitionByRange(*order).sortWithinPartitions(*order, "place").mapInPandas(
-        _first_occurrences, f"high long, low long, doc_id {id_type}, text_key long, places array<int>"))
+        _first_occurrences, "high long, low long, id_key long, text_key long, places array<int>"))
     common = stored(occurrences.groupBy("high", "low").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
                     .select("high", "low"))  # stored, so that the join can split the rows of a very common line
-    gone = occurrences.join(common, ["high", "low"]).groupBy("doc_id", "text_key").agg(
+    gone = occurrences.join(common, ["high", "low"]).groupBy("id_key", "text_key").agg(
         F.flatten(F.collect_list("places")).alias("places"))
 
     @F.pandas_udf("binary")
@@ -105,7 +105,7 @@ def line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
             bits[places] = 0
             out.append(zlib.compress(np.packbits(bits).tobytes(), 1))
         return pd.Series(out, dtype=object)
-    return gone.select("doc_id", "text_key", bitmap("places").alias("keep"))
+    return gone.select("id_key", "text_key", bitmap("places").alias("keep"))
 
 
 def kept_lines(text: str | None, keep: bytes | None) -> tuple[str, int, int]:
@@ -127,10 +127,9 @@ def without_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docume
     def apply(texts: pd.Series, bitmaps: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([kept_lines(t, k) for t, k in zip(texts, bitmaps)], columns=["text", "n_lines", "n_dropped"])
 
-    bitmaps = line_bitmaps(docs, min_chars, min_documents).withColumnsRenamed({"doc_id": "id", "text_key": "key"})
-    rows = docs.select(F.struct("*").alias("doc"), _text_key())
-    joined = rows.join(bitmaps, F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
-    return joined.select("doc", apply(F.col("doc.text"), F.col("keep")).alias("kept"))
+    rows = docs.select(F.struct("*").alias("doc")).select("doc", *_keys("doc."))
+    return rows.join(line_bitmaps(docs, min_chars, min_documents), ["id_key", "text_key"], "left").select(
+        "doc", apply(F.col("doc.text"), F.col("keep")).alias("kept"))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,31 +116,40 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, long_posting:
     return pairs if links is None else pairs.unionByName(links)
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """Every row's ``doc_id``, ``text_key`` and ``print``, with ``root``, a fingerprint that names its group, and the group's smallest id."""
+    prepare_workers(docs.sparkSession)
+    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), fingerprint(F.col("text"), shingle_words).alias("print")))
+    firsts = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")))
+    roots = components(fingerprint_links(firsts.select("print"), max_bits))
+    linked = stored(roots.join(firsts, roots["node"] == firsts["print"]).select("print", "root", "first"))
+    least = linked.groupBy("root").agg(F.min("first").alias("least"))
+    moved = linked.join(least, "root").select("print", "root", "least")
+    groups = firsts.join(moved, "print", "left").select("print", F.coalesce("root", "print").alias("root"),
+                                                        F.coalesce("least", "first").alias("component_id"))
+    return prints.join(groups, "print")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Columns ``doc_id``, ``print`` and ``component_id``, the smallest document id reachable over linked fingerprints.
 
     Null and empty texts have the fingerprint zero and form a group like any other. Repeated
     rows stay; a null id is never the smallest one, and a group of null ids has a null component.
     """
-    prepare_workers(docs.sparkSession)
-    prints = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("print")))
-    firsts = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")))
-    roots = components(fingerprint_links(firsts.select("print"), max_bits))
-    linked = stored(roots.join(firsts, roots["node"] == firsts["print"]).select("print", "root", "first"))
-    least = linked.groupBy("root").agg(F.min("first").alias("least"))
-    moved = linked.join(least, "root").select("print", "least")
-    groups = firsts.join(moved, "print", "left").select("print", F.coalesce("least", "first").alias("component_id"))
-    return prints.join(groups, "print").select("doc_id", "print", "component_id")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "print", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest id of every group of near duplicates, with its own columns.
 
-    Of rows with the same id one stays. Documents without an id all stay, as no group can name them.
+    Of equal rows one stays, and so does one text of each group if different texts share an id. Documents
+    without an id all stay, as no group can name them.
     """
-    kept = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    own = F.struct("doc_id", "text_key")
+    kept = _grouped(docs, shingle_words, max_bits).where("doc_id is not null").groupBy("root").agg(F.min(own).alias("kept"))
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("kept", F.struct("doc.doc_id", F.xxhash64("doc.text").alias("text_key")))
+    named = rows.join(kept, "kept", "left_semi").dropDuplicates(["kept"])
+    return named.select("doc.*").unionByName(docs.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
