@@ -21,7 +21,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that ten or more of them share. A text of which nothing is left is empty."""
     found = line_dedup.without_common_lines(docs)
-    others = [F.col(f"doc.{name}").alias(name) for name in docs.columns if name not in ("text", "n_chars")]
+    others = [F.col(f"doc.`{name}`").alias(name) for name in docs.columns if name not in ("text", "n_chars")]
     text = F.col("kept.text")
     return found.select(
         *others, text.alias("text"), F.length(text).cast("long").alias("n_chars")).select(*docs.columns)
@@ -38,11 +38,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with its other columns."""
+    """Token ids of every document, with its other columns. Columns named like the new ones are replaced."""
     prepare_workers(spark)
-    ids = byte_bpe.encoded(F.col("text"), byte_bpe.ranks_path())
-    others = [name for name in docs.columns if name != "text"]
-    return docs.select(*others, ids.alias("tokens")).select(*others, "tokens.*")
+    coded = docs.select(F.struct("*").alias("doc"), byte_bpe.encoded(F.col("text"), byte_bpe.ranks_path()).alias("coded"))
+    new = coded.schema["coded"].dataType.names
+    others = [F.col(f"doc.`{name}`") for name in docs.columns if name not in ("text", *new)]
+    return coded.select(*others, "coded.*")
 
 
 STAGES = [
