@@ -94,6 +94,9 @@ def _ragged(parts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.frombuffer(b"".join(parts), dtype=np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
+LOOKED_UP_AT_ONCE = 1 << 15  # small arrays stay in a core's cache
+
+
 class HashRows:
     """Row numbers by 64-bit hash, looked up and added many at a time (open addressing)."""
 
@@ -102,14 +105,17 @@ class HashRows:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, or -1."""
+        if len(hashes) > LOOKED_UP_AT_ONCE:
+            return np.concatenate([self.find(hashes[at:at + LOOKED_UP_AT_ONCE]) for at in range(0, len(hashes), LOOKED_UP_AT_ONCE)])
         found = np.full(len(hashes), -1, dtype=np.int64)
-        at, open_rows = hashes % np.uint64(len(self.keys)), np.arange(len(hashes))
+        last = np.uint64(len(self.keys) - 1)  # the length is a power of two
+        at, open_rows = hashes & last, np.arange(len(hashes))
         while len(open_rows):
             keys = self.keys[at]
             same = keys == hashes[open_rows]
             found[open_rows[same]] = self.rows[at[same]]
             on = ~same & (keys != 0)
-            at, open_rows = (at[on] + np.uint64(1)) % np.uint64(len(self.keys)), open_rows[on]
+            at, open_rows = (at[on] + np.uint64(1)) & last, open_rows[on]
         return found
 
     def add(self, hashes: np.ndarray) -> None:

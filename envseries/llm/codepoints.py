@@ -11,6 +11,7 @@ import numpy as np
 
 LETTER, NUMBER, SPACE, OTHER, END = range(5)
 CHUNK_CHARS = 500_000
+HASHED_CHARS = 100_000  # what fits a core's cache while words are hashed
 
 
 @functools.cache

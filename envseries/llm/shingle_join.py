@@ -37,7 +37,7 @@ GROUP_PART = 256
 def shingle_sets(texts: list[str | None], shingle_words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """The different shingles of each text as sorted 64-bit hashes. A-Z count as lower case; fewer words are one shingle."""
     texts = [text or "" for text in texts]
-    for a, b in codepoints.chunks(texts):
+    for a, b in codepoints.chunks(texts, codepoints.HASHED_CHARS):
         _, points, ends = codepoints.joined(texts[a:b])
         owner, _, words = codepoints.words(points + 32 * ((points >= 65) & (points <= 90)).astype(np.uint32), ends)
         sizes = np.bincount(owner, minlength=b - a)
@@ -82,7 +82,7 @@ def _missing(percent: int) -> Column:
     return F.floor((100 - percent) * F.col("n") / 100)
 
 
-def _signatures(percent: int):
+def _signatures(percent: int, frequent_from: int):
     """Index entries of each set, from those of its shingles that other sets have as well.
 
     ``shared`` holds them with their frequency. In any division of shingles into kinds, of which some need two in common,
@@ -118,7 +118,7 @@ def _signatures(percent: int):
             power = 1 << size.bit_length() - 1
             powers = [power, 2 * power] if 100 * size >= percent * 2 * power else [power]
             missing = (100 - percent) * size // 100
-            rows.append(np.concatenate([entries(found, count >= FREQUENT, size - len(found), missing, p) for p in powers]).view(np.int64))
+            rows.append(np.concatenate([entries(found, count >= frequent_from, size - len(found), missing, p) for p in powers]).view(np.int64))
         return pd.Series(rows, dtype=object)
     return apply
 
@@ -149,7 +149,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "b").join(right, "a").where(alike("left", "right")).select("a", "b")
 
 
-def _links_within_groups(index: DataFrame, centres: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_within_groups(index: DataFrame, centres: DataFrame, links: DataFrame, sets: DataFrame, percent: int,
+                         size: int) -> DataFrame:
     """Further links between classes that share a posting but are not connected yet.
 
     All postings with the same centre form one group. Its sets are dealt into parts of a few hundred, and each two
@@ -159,7 +160,7 @@ def _links_within_groups(index: DataFrame, centres: DataFrame, links: DataFrame,
     members = saved(index.join(centres, "entry").where("class <> centre").select("centre", "class", "n", "room").distinct()
                     .join(roots, "class", "left").withColumn("root", F.coalesce("root", "class")), "members")
     open_groups = members.groupBy("centre").agg(
-        F.min("n").alias("n"), F.max("room").alias("room"), F.ceil(F.count("*") / GROUP_PART).cast("int").alias("parts"),
+        F.min("n").alias("n"), F.max("room").alias("room"), F.ceil(F.count("*") / size).cast("int").alias("parts"),
         F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     part = F.pmod(F.hash("class"), F.col("parts"))
     dealt = (members.alias("a").join(open_groups.alias("b"), "centre").where(_possible(percent))
@@ -184,10 +185,12 @@ def _links_within_groups(index: DataFrame, centres: DataFrame, links: DataFrame,
     return dealt.groupBy("centre", "low", "high").applyInPandas(compared, "a long, b long")
 
 
-def class_links(docs: DataFrame, classes: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+def class_links(docs: DataFrame, classes: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
+                frequent: int = FREQUENT, part: int = GROUP_PART) -> DataFrame:
     """Links ``a``, ``b`` that connect all classes with similar sets, directly or through others.
 
-    ``classes`` has a ``class`` with the size ``n`` of its set and the ``text_key`` of one of its texts.
+    ``classes`` has a ``class`` with the size ``n`` of its set and the ``text_key`` of one of its texts. Shingles of
+    ``frequent`` classes or more are indexed in pairs; groups are compared in parts of about ``part`` classes.
     """
     sampled = docs.select("text").mapInPandas(_sampled(shingle_words), "shingle long, class long")
     alone = sampled.groupBy("shingle").agg(F.min("class").alias("class"), F.max("class").alias("last")).where(
@@ -209,17 +212,18 @@ def class_links(docs: DataFrame, classes: DataFrame, shingle_words: int = SHINGL
         F.sum("count").alias("uses")).join(sets.select("class", "n"), "class").where(
         F.col("n") - F.size("shared") <= _missing(percent))
     index = saved(known.select("class", "n", F.size("shared").alias("room"), (F.col("uses") / F.col("n")).alias("usual"),
-                               F.explode(_signatures(percent)("n", "shared", "counts")).alias("entry")).distinct(), "index")
+                               F.explode(_signatures(percent, frequent)("n", "shared", "counts")).alias("entry")).distinct(), "index")
     typical = F.max(F.struct("usual", "class", "n", "room"))
     centres = index.groupBy("entry").agg(typical.alias("a"), F.count("*").alias("members")).where("members > 1")
     first = saved(index.alias("b").join(centres, "entry").where(F.col("b.class") != F.col("a.class")).where(_possible(percent))
                   .select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct(), "pairs")
     links = saved(_similar(first, sets, percent), "links")
 
-    return links.unionByName(_links_within_groups(index, centres.select("entry", F.col("a.class").alias("centre")), links, sets, percent))
+    return links.unionByName(_links_within_groups(index, centres.select("entry", F.col("a.class").alias("centre")), links, sets, percent, part))
 
 
-def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
+                      frequent: int = FREQUENT, part: int = GROUP_PART) -> DataFrame:
     """Columns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest document id reachable over similar sets.
 
     Documents without words have no shingles and are linked with nothing. Repeated rows stay; a null id is never
@@ -235,7 +239,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     found = saved(rows.select("doc_id", "text_key", classed("text").alias("set")).select("doc_id", "text_key", "set.*"), "found")
     classes = saved(found.where("n > 0").groupBy("class").agg(
         F.first("n").alias("n"), F.min("text_key").alias("text_key"), F.min("doc_id").alias("first")), "classes")
-    groups = components(class_links(docs, classes.select("class", "n", "text_key"), shingle_words, percent))
+    groups = components(class_links(docs, classes.select("class", "n", "text_key"), shingle_words, percent, frequent, part))
     linked = groups.withColumnRenamed("node", "class").join(classes, "class").select("class", "root", "first")
     least = linked.groupBy("root").agg(F.min("first").alias("least"))
     roots = classes.select("class", "first").join(linked.join(least, "root").select("class", "least"), "class", "left").select(

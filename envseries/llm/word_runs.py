@@ -1,7 +1,7 @@
 """Runs of words that repeat with a fixed period, found in a grammar of the texts.
 
 The word numbers of many texts are compressed together by Re-Pair: pairs of neighbours that occur
-repeatedly become new symbols, the most frequent first, until no pair is left twice. What is left of
+repeatedly become new symbols, the most frequent first, until few such pairs are left. What is left of
 each text is then halved into pairs as well, so that every text is derived from one symbol. A run
 is cut by the boundary between the two parts of some symbol that holds the whole run. It is
 therefore enough to look at each symbol once, for runs over its boundary; they are copied to all
@@ -22,6 +22,7 @@ from envseries.llm.storage import prepare_workers
 
 LEAST_WORDS = 6
 LEAST_REPEATS = 4
+FEW_PAIRS = 64
 CELLS = 1 << 20
 
 
@@ -39,7 +40,7 @@ class Grammar:
         self._end = len(words)
         while len(symbols) > 1:
             chosen = self._frequent(symbols, first[starts])
-            if not len(chosen):
+            if len(chosen) * FEW_PAIRS < len(symbols):
                 break
             symbols, starts = self._joined(symbols, starts, chosen)
         while len(symbols) > len(text_starts):
