@@ -3,9 +3,9 @@
 Pages of one host share their layout. Their element trees are merged: each branch, named by
 its elements and classes, gathers how often each content occurs in it over all pages of the
 host. Branches whose content hardly varies (notices, teasers, share bars) have low entropy and
-are of low importance; so are elements whose kind or class says that they hold no text of the
-page. The text of a page is its article without such elements. Pages without an article also
-lose their branches of low importance; in articles these can be headings that many pages share.
+are of low importance; so are elements whose kind or whole class name says that they hold no text of
+the page. The text of a page is its article without such branches and elements, or the
+rest of the page if it has no article. Headings that many articles share stay.
 """
 
 from __future__ import annotations
@@ -22,14 +22,17 @@ from pyspark.sql import functions as F
 
 from envseries.llm.storage import prepare_workers, stored
 
-MIN_IMPORTANCE = 0.1
+FEW_BITS = 0.5
 MIN_PAGES = 20
-TAG = re.compile(r"<!--(?:.*?-->|.*)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
+SPREAD = 64
+TAG = re.compile(r"<!--(?:.*?-->|.*)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"'=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+|[\"'])*+)>", re.S)
 CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "canvas", "object"}
+RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "annotation", "canvas", "object"}
+HEADING = re.compile(r"/h[1-6](\.[^/]*)?$")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
-          "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
+          "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
+          "math", "mfrac", "mi", "mn", "mo", "mrow", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtext", "semantics"}
 CLOSED_BY_THEMSELVES = {"p", "li", "dt", "dd", "tr", "td", "th", "option", "thead", "tbody"}
 NO_TEXT = {"nav", "footer", "aside", "form", "head", "menu", "dialog", "button", "select"}
 NO_TEXT_CLASSES = {"ad", "ads", "advert", "advertisement", "banner", "sponsored", "sponsor", "promo", "cookie", "cookies",
@@ -37,12 +40,20 @@ NO_TEXT_CLASSES = {"ad", "ads", "advert", "advertisement", "banner", "sponsored"
                    "comments", "disqus", "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs",
                    "footer", "share", "social", "related", "search", "contentinfo", "complementary", "alert", "login"}
 PAGE_HEADER = {"header", "masthead"}
+# These may stand next to the words above in a class name. With any other word the name says something else: "no-sidebar".
+LAYOUT_WORDS = {"area", "bar", "block", "body", "bottom", "box", "container", "inner", "items", "left", "links", "list", "module",
+                "outer", "page", "posts", "primary", "right", "secondary", "section", "site", "skip", "top", "widget", "wrap", "wrapper"}
 
 
 def _names(attributes: str) -> list[str]:
     return [name for found in CLASS.findall(attributes) for name in "".join(found).lower().split()]
 
 
+def _says(labels: list[str], words: set[str]) -> bool:
+    """Whether a whole class name, id or role consists of some of the words, layout aside."""
+    return any(parts & words and parts <= words | LAYOUT_WORDS for parts in (set(re.split(r"[-_]+", label)) for label in labels))
+
+
 def blocks(page: str | None) -> list[tuple[str, str, bool]]:
     """The text blocks of a page, in order: the branch each is in, its text, and whether it is in an article.
 
@@ -96,8 +107,7 @@ def blocks(page: str | None) -> list[tuple[str, str, bool]]:
                 leave(len(stack) - 1 - stack[::-1].index(name))
             continue
         labels = _names(tag[3]) if tag[3] else []
-        words = {word for label in labels for word in re.split(r"[-_]+", label)}
-        low = name in NO_TEXT or bool(words & NO_TEXT_CLASSES) or not article and (name in PAGE_HEADER or bool(words & PAGE_HEADER))
+        low = name in NO_TEXT or _says(labels, NO_TEXT_CLASSES) or not article and (name in PAGE_HEADER or _says(labels, PAGE_HEADER))
         # Within an open inline element, others of its name are kept too, so that each closing tag ends its own.
         if name in INLINE and not low and name not in stack or tag[3].endswith("/"):
             continue
@@ -149,29 +159,29 @@ def _contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.groupby(["host", "branch", "content"], dropna=False).size().rename("n").reset_index()
 
 
-def unimportant_branches(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
+def unimportant_branches(pages: DataFrame, few_bits: float = FEW_BITS, min_pages: int = MIN_PAGES) -> DataFrame:
     """For every ``host``, the hashes of branches of low importance as one array ``low``.
 
-    Importance is the entropy of a branch's contents over the entropy they would have if all were different. It counts
-    relative to the host's most varied branch, as a site may hold many copies of a few pages. Branches on fewer than
-    ``min_pages`` pages are left alone.
+    Importance is the entropy of a branch's contents in bits. It does not grow with the number of pages that repeat
+    the same few contents. Branches with less than ``few_bits`` go, if another branch of the host varies at least twice as
+    much, as a site may hold many copies of one page. A branch on fewer than ``min_pages`` pages tells too little.
     """
     contents = pages.mapInPandas(_contents, "host string, branch long, content long, n long")
     tree = contents.groupBy("host", "branch", "content").agg(F.sum("n").alias("n")).groupBy("host", "branch").agg(
         F.sum("n").alias("pages"), F.sum(F.col("n") * F.log2("n")).alias("bits"))
     entropy = F.log2("pages") - F.col("bits") / F.col("pages")
-    tree = stored(tree.where(F.col("pages") >= min_pages).select(
-        "host", "branch", (entropy / F.log2("pages")).alias("importance")))
+    tree = stored(tree.where(F.col("pages") >= min_pages).select("host", "branch", entropy.alias("importance")))
     most = tree.groupBy("host").agg(F.max("importance").alias("most"))
-    return tree.join(most, "host").where(F.col("importance") < min_importance * F.col("most")).groupBy("host").agg(
-        F.collect_set("branch").alias("low"))
+    return tree.join(most, "host").where((F.col("importance") < few_bits) & (2 * F.col("importance") < F.col("most"))).groupBy(
+        "host").agg(F.collect_set("branch").alias("low"))
 
 
 def main_text(page: str | None, low: set[int]) -> str:
-    """The blocks of a page's article; if it has none, those of the whole page that are not in unimportant branches."""
+    """The blocks of a page's article, or of the whole page if it has none, that are not in unimportant branches."""
     found = blocks(page)
-    article = [text for _, text, in_article in found if in_article]
-    return "\n".join(article or [text for branch, text, _ in found if not low or _branch(branch) not in low])
+    found = [block for block in found if block[2]] or found
+    return "\n".join(text for branch, text, in_article in found
+                     if not low or in_article and HEADING.search(branch) or _branch(branch) not in low)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -184,8 +194,10 @@ def page_texts(pages: DataFrame) -> DataFrame:
     def text(rows: pd.Series, low: pd.Series) -> pd.Series:
         return pd.Series([main_text(page, set() if branches is None else set(np.asarray(branches).tolist()))
                           for page, branches in zip(rows, low)], dtype=object)
-    low = stored(unimportant_branches(pages.select("host", "html")))
-    return pages.join(low, "host", "left").select("page_id", "url", text("html", "low").alias("text"))
+    # Each host's list is small: copies of it let the pages of a large host be spread.
+    low = stored(unimportant_branches(pages.select("host", "html"))).withColumn("spot", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    spread = pages.withColumn("spot", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("int"))
+    return spread.join(low, ["host", "spot"], "left").select("page_id", "url", text("html", "low").alias("text"))
 
 
 def document_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,6 +155,10 @@ def test_hidden_inline_elements_end(page, text):
     ('<main><h1>T</h1><div class="has-sidebar"><article>One</article><article>Two</article></div></main>', "T\nOne\nTwo"),
     ('<main><p>A long story</main><div id="comments"><article>Nice!</article></div>', "A long story"),
     ('<p>A long story</p><aside><article>Teaser</article></aside>', "A long story"),
+    ('<article><div class="entry-content no-sidebar"><p>Story</div></article>', "Story"),
+    ('<div id="page" class="has-sidebar"><p>Story</div>', "Story"),
+    ('<article><section id="related-work"><p>Others</section><pre>x <span class="hljs-comment"># y</span></pre></article>', "Others\nx # y"),
+    ('<article><p>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math> <img alt="5" screen"> holds</article>', "So x=1 holds"),
     ('<article><p>Story<figure><pre>code</pre><figcaption>Caption</figcaption></figure></article>', "Story\ncode\nCaption")])
 def test_articles_are_not_hidden(page, text):
     assert html_text.main_text(page, set()) == text
@@ -166,6 +170,13 @@ def test_repeated_branches_of_a_site_go(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Story {i}" for i in range(30)} | {None: ""}
 
 
+def test_repeated_branches_in_articles_go(spark):
+    page = "<article><h2>Summary</h2><p>Story {}</p><div class=more>Read on</div></article>"
+    rows = [(i, "http://a.b/x", page.format(i)) for i in range(500)]
+    found = html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Summary\nStory {i}" for i in range(500)}
+
+
 def test_headings_that_articles_share_stay(spark):
     rows = [(i, "http://a.b/x", f"<article><h2>Summary</h2><p>Story {i}</p></article>") for i in range(30)]
     found = html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
