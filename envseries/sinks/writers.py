@@ -137,6 +137,16 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def move_own_path(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a folder this library created earlier in the same run; ``target`` must not exist."""
+    jvm = spark.sparkContext._jvm
+    source, goal = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(target)
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(goal.getParent())
+    if files.exists(goal) or not files.rename(source, goal):
+        raise RuntimeError(f"{path} could not be moved to {target}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
