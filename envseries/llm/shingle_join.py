@@ -31,7 +31,7 @@ PERCENT = 85
 FREQUENT = 64
 SAMPLED = 4
 LARGE_SET = 64
-GROUP_PART = 256
+GROUP_PART = 2000
 
 
 def shingle_sets(texts: list[str | None], shingle_words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
