@@ -130,6 +130,13 @@ CSV_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+SERVICE_REPLIES_SCHEMA = T.StructType([
+    T.StructField("request_key", T.StringType()),
+    T.StructField("call_number", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 AIR_DAILY_ARCHIVE_SCHEMA = T.StructType([
     T.StructField("location_id", T.LongType()),
     T.StructField("event_date", T.DateType()),
@@ -149,5 +156,6 @@ TABLE_SCHEMAS = {
     "geocode_replies": GEOCODE_REPLIES_SCHEMA,
     "severity_bands": SEVERITY_BANDS_SCHEMA,
     "csv_lines": CSV_LINES_SCHEMA,
+    "service_replies": SERVICE_REPLIES_SCHEMA,
     "air_daily_archive": AIR_DAILY_ARCHIVE_SCHEMA,
 }

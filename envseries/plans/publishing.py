@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from envseries.operators.quality import hourly_checks
 from envseries.session import fresh_path
-from envseries.sinks.writers import move_own_path, path_exists
+from envseries.sinks.writers import move_path, path_exists
 
 BATCH = "load_batch"
 
@@ -36,7 +36,7 @@ def publish_batch(spark: SparkSession, batch: DataFrame, name: str, published: s
     batch.write.parquet(staged)
     checks = hourly_checks(spark.read.schema(batch.schema).parquet(staged)).where("not passed").select("check").collect()
     failed = sorted(row["check"] for row in checks)
-    move_own_path(spark, staged, f"{quarantine}/failed_checks={'+'.join(failed)}/{BATCH}={name}" if failed else target)
+    move_path(spark, staged, f"{quarantine}/failed_checks={'+'.join(failed)}/{BATCH}={name}" if failed else target)
     return failed
 
 

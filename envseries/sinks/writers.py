@@ -130,24 +130,26 @@ def append_by_name(batch: DataFrame, table: str) -> None:
     batch.select(*columns).write.mode("append").saveAsTable(table)
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """``path`` as a Hadoop path, and the file system it is on."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (staging output)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    p, files = file_system(spark, path)
+    files.delete(p, True)
 
 
-def move_own_path(spark: SparkSession, path: str, target: str) -> None:
-    """Rename a folder this library created earlier in the same run; ``target`` must not exist."""
-    jvm = spark.sparkContext._jvm
-    source, goal = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(target)
-    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def move_path(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder within one file system; ``target`` must not exist."""
+    (source, files), (goal, _) = file_system(spark, path), file_system(spark, target)
     files.mkdirs(goal.getParent())
     if files.exists(goal) or not files.rename(source, goal):
         raise RuntimeError(f"{path} could not be moved to {target}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    p, files = file_system(spark, path)
+    return bool(files.exists(p))

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("locations", "places", "feed_requests", "feed_responses", "geocode_replies",
-          "air_hourly", "weather_hourly", "severity_bands", "csv_lines", "air_daily_archive")
+          "air_hourly", "weather_hourly", "severity_bands", "csv_lines", "air_daily_archive", "service_replies")
 
 
 def data_root() -> str:
