@@ -32,6 +32,8 @@ FREQUENT = 64
 SAMPLED = 4
 LARGE_SET = 64
 GROUP_PART = 2000
+# Bits of the filter that keeps most texts out of the shuffle: 8 MB, whatever the size of the corpus.
+FILTER_BITS = 1 << 26
 
 
 def shingle_sets(texts: list[str | None], shingle_words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -185,6 +187,22 @@ def _links_within_groups(index: DataFrame, centres: DataFrame, links: DataFrame,
     return dealt.groupBy("centre", "low", "high").applyInPandas(compared, "a long, b long")
 
 
+def _maybe_among(keys: DataFrame):
+    """A test that is true for each ``text_key`` of ``keys`` and false for most others, as long as the filter has room."""
+    bit = F.pmod("text_key", F.lit(FILTER_BITS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    filled = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for bucket, bits in parts.collect():
+        filled[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(filled)
+
+    @F.pandas_udf("boolean")
+    def among(text_keys: pd.Series) -> pd.Series:
+        at = text_keys.to_numpy() % FILTER_BITS
+        return pd.Series(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
+    return among
+
+
 def class_links(docs: DataFrame, classes: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
                 frequent: int = FREQUENT, part: int = GROUP_PART) -> DataFrame:
     """Links ``a``, ``b`` that connect all classes with similar sets, directly or through others.
@@ -201,9 +219,9 @@ def class_links(docs: DataFrame, classes: DataFrame, shingle_words: int = SHINGL
     @F.pandas_udf("array<long>")
     def read(texts: pd.Series) -> pd.Series:
         return pd.Series([s.view(np.int64) for s in shingle_sets(texts.tolist(), shingle_words)], dtype=object)
-    texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(hopeful, "text_key")
-    sets = saved(texts.select("class", "n", read("text").alias("shingles")).groupBy("class", "n").agg(
-        F.first("shingles").alias("shingles")), "sets")
+    keyed = docs.select("text", F.xxhash64("text").alias("text_key"))
+    texts = keyed.where(_maybe_among(hopeful)("text_key")).groupBy("text_key").agg(F.first("text").alias("text")).join(hopeful, "text_key")
+    sets = saved(texts.select("class", "n", read("text").alias("shingles")), "sets")
 
     shingles = sets.select("class", F.explode("shingles").alias("shingle"))
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("count")).where("count > 1")
