@@ -20,6 +20,13 @@ def _rows(spark, schema, cities, each):
     return ids.select(*(values.get(f.name, other(f)).cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
+def test_many_pairs_are_dealt_over_several_tasks(spark):
+    weather, air = (_rows(spark, s, 30, 300) for s in (WEATHER_HOURLY_SCHEMA, AIR_HOURLY_SCHEMA))
+    by_task = combine(weather, air).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in by_task) == 30 * 300 * 300
+    assert len(by_task) > 1
+
+
 def test_each_side_of_the_join_is_shuffled_once(spark, odd):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
