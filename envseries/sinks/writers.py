@@ -23,7 +23,8 @@ CSV_OPTIONS = {
     "nullValue": "",
 }
 # Written empty text is quoted so that it reads back as "" while a bare empty field is null.
-CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "maxRecordsPerFile": "1000000"}
+# Files are compressed: plain text takes about 200 bytes an hourly row.
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "maxRecordsPerFile": "1000000", "compression": "gzip"}
 # No field holds this text, so only bare empty fields are null. Quoted fields may hold line breaks; such files
 # cannot be split, which is why written files are bounded.
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}

@@ -37,3 +37,10 @@ def test_each_side_of_the_join_is_shuffled_once(spark, odd):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     # The rows themselves, and for each side the row counts of both.
     assert plan.count("- Exchange ") == 2 + 2 * 2
+
+
+def test_csv_exports_are_compressed(spark):
+    air, path = _rows(spark, AIR_HOURLY_SCHEMA, 10, 500).coalesce(1), fresh_path(spark, "csv")
+    export_csv(air, path)
+    stored = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
+    assert stored < 5000 * 60
