@@ -44,3 +44,11 @@ def test_csv_exports_are_compressed(spark):
     export_csv(air, path)
     stored = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
     assert stored < 5000 * 60
+
+
+def test_only_tables_that_are_read_are_staged(spark, odd, monkeypatch):
+    staged, path = [], incremental_refresh.fresh_path
+    monkeypatch.setattr(incremental_refresh, "fresh_path", lambda s, label: staged.append(label) or path(s, label))
+    incremental_refresh.incremental_refresh(spark, *(read_table(spark, odd, n) for n in ("feed_requests", "feed_responses", "geocode_replies")),
+                                            path(spark, "tables"))
+    assert staged.count("days") == 2
