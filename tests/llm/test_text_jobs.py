@@ -214,6 +214,14 @@ def test_network_learns_from_every_text(spark):
         assert row["score"] > 0.5 * row["base_score"]
 
 
+def test_network_has_a_place_for_each_common_word():
+    words = np.append(np.arange(100_000, 120_000), lm_score.END_HASH).astype(np.uint64)
+    known = lm_score.Vocabulary(words, np.full(len(words), 20), len(words), 20 * len(words))
+    assert len(set(known.place_of_row()[:-1])) == len(set(words))
+    first = lm_score.classes(known.network_counts())
+    assert (first[0], first[-1]) == (0, known.places) and (np.diff(first) > 0).all()
+
+
 def test_quality_ranks_held_out_rows():
     random = np.random.default_rng(5)
     good = (random.random(3000) < 0.7).astype(float)
