@@ -1,11 +1,12 @@
 """How the join of the two feeds and the exports of their rows grow with the input. All rows are made up."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from envseries.feeds import AIR_HOURLY_SCHEMA, WEATHER_HOURLY_SCHEMA
-from envseries.operators.combine import combine
+from envseries.operators.combine import combine, combined_weather_air
 from envseries.plans import incremental_refresh
 from envseries.session import fresh_path
 from envseries.sinks.writers import export_csv
@@ -52,3 +53,14 @@ def test_only_tables_that_are_read_are_staged(spark, odd, monkeypatch):
     incremental_refresh.incremental_refresh(spark, *(read_table(spark, odd, n) for n in ("feed_requests", "feed_responses", "geocode_replies")),
                                             path(spark, "tables"))
     assert staged.count("days") == 2
+
+
+def test_stored_pairs_take_less_than_a_byte_each(spark, tmp_path):
+    for name, schema in (("weather_hourly", WEATHER_HOURLY_SCHEMA), ("air_hourly", AIR_HOURLY_SCHEMA)):
+        fixed = {"city": F.lit("Unknown"), "date": F.lit("2024-01-01 05:00:00"), "event_date": F.lit("2024-01-01"),
+                 "current_datetime": F.lit("2024-04-01 00:00:00")}
+        values = (fixed.get(f.name, F.xxhash64("id", F.lit(f.name)) % 10_000).cast(f.dataType).alias(f.name) for f in schema)
+        spark.range(1_500).select(*values).write.parquet(f"{tmp_path}/{name}.parquet")
+    stored = combined_weather_air(spark, str(tmp_path))
+    assert stored.count() == 1_500 ** 2
+    assert sum(os.path.getsize(f.removeprefix("file://")) for f in stored.inputFiles()) < 1_500 ** 2
