@@ -32,7 +32,7 @@ FREQUENT = 64
 SAMPLED = 4
 LARGE_SET = 64
 GROUP_PART = 2000
-# Bits of the filter that keeps most texts out of the shuffle: 8 MB, whatever the size of the corpus.
+# Bits of the filters that keep most texts and sets out of a shuffle: 8 MB, whatever the size of the corpus.
 FILTER_BITS = 1 << 26
 
 
@@ -141,32 +141,49 @@ def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
+def _maybe_among(name: str, keys: DataFrame) -> Column:
+    """True where column ``name`` has a value that it has in ``keys``, and false for most others, as long as the filter has room."""
+    bit = F.pmod(name, F.lit(FILTER_BITS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    filled = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for bucket, bits in parts.collect():
+        filled[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(filled)
+
+    @F.pandas_udf("boolean")
+    def among(values: pd.Series) -> pd.Series:
+        at = values.to_numpy() % FILTER_BITS
+        return pd.Series(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
+    return among(name)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of classes whose sets have at least ``percent`` of their union in common."""
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([_alike(x, y, percent) for x, y in zip(left, right)], dtype=bool)
-    left = sets.select(F.col("class").alias("b"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("class").alias("a"), F.col("shingles").alias("right"))
+    paired = sets.where(_maybe_among("class", pairs.select(F.explode(F.array("a", "b")).alias("class"))))
+    left = paired.select(F.col("class").alias("b"), F.col("shingles").alias("left"))
+    right = paired.select(F.col("class").alias("a"), F.col("shingles").alias("right"))
     return pairs.join(left, "b").join(right, "a").where(alike("left", "right")).select("a", "b")
 
 
-def _links_within_groups(index: DataFrame, centres: DataFrame, links: DataFrame, sets: DataFrame, percent: int,
-                         size: int) -> DataFrame:
+def _links_within_groups(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int, size: int) -> DataFrame:
     """Further links between classes that share a posting but are not connected yet.
 
     All postings with the same centre form one group. Its sets are dealt into parts of a few hundred, and each two
     parts meet in a task, which compares those that can be similar. So sets travel, not pairs.
     """
     roots = components(links).select(F.col("node").alias("class"), "root")
-    members = saved(index.join(centres, "entry").where("class <> centre").select("centre", "class", "n", "room").distinct()
-                    .join(roots, "class", "left").withColumn("root", F.coalesce("root", "class")), "members")
+    members = saved(members.select(F.col("a.class").alias("centre"), "class", "n", "room")
+                    .join(roots, "class", "left").withColumn("root", F.coalesce("root", "class")), "rooted")
     open_groups = members.groupBy("centre").agg(
         F.min("n").alias("n"), F.max("room").alias("room"), F.ceil(F.count("*") / size).cast("int").alias("parts"),
         F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     part = F.pmod(F.hash("class"), F.col("parts"))
-    dealt = (members.alias("a").join(open_groups.alias("b"), "centre").where(_possible(percent))
-             .select("centre", "class", "a.n", "a.room", "root", "parts").join(sets.select("class", "shingles"), "class")
+    candidates = saved(members.alias("a").join(open_groups.alias("b"), "centre").where(_possible(percent))
+                       .select("centre", "class", "a.n", "a.room", "root", "parts"), "candidates")
+    dealt = (candidates.join(sets.where(_maybe_among("class", candidates)).select("class", "shingles"), "class")
              .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).drop("parts", "other"))
 
@@ -187,22 +204,6 @@ def _links_within_groups(index: DataFrame, centres: DataFrame, links: DataFrame,
     return dealt.groupBy("centre", "low", "high").applyInPandas(compared, "a long, b long")
 
 
-def _maybe_among(keys: DataFrame):
-    """A test that is true for each ``text_key`` of ``keys`` and false for most others, as long as the filter has room."""
-    bit = F.pmod("text_key", F.lit(FILTER_BITS)) + 1
-    parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    filled = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for bucket, bits in parts.collect():
-        filled[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
-    shared = keys.sparkSession.sparkContext.broadcast(filled)
-
-    @F.pandas_udf("boolean")
-    def among(text_keys: pd.Series) -> pd.Series:
-        at = text_keys.to_numpy() % FILTER_BITS
-        return pd.Series(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
-    return among
-
-
 def class_links(docs: DataFrame, classes: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
                 frequent: int = FREQUENT, part: int = GROUP_PART) -> DataFrame:
     """Links ``a``, ``b`` that connect all classes with similar sets, directly or through others.
@@ -220,7 +221,7 @@ def class_links(docs: DataFrame, classes: DataFrame, shingle_words: int = SHINGL
     def read(texts: pd.Series) -> pd.Series:
         return pd.Series([s.view(np.int64) for s in shingle_sets(texts.tolist(), shingle_words)], dtype=object)
     keyed = docs.select("text", F.xxhash64("text").alias("text_key"))
-    texts = keyed.where(_maybe_among(hopeful)("text_key")).groupBy("text_key").agg(F.first("text").alias("text")).join(hopeful, "text_key")
+    texts = keyed.where(_maybe_among("text_key", hopeful)).groupBy("text_key").agg(F.first("text").alias("text")).join(hopeful, "text_key")
     sets = saved(texts.select("class", "n", read("text").alias("shingles")), "sets")
 
     shingles = sets.select("class", F.explode("shingles").alias("shingle"))
@@ -233,11 +234,10 @@ def class_links(docs: DataFrame, classes: DataFrame, shingle_words: int = SHINGL
                                F.explode(_signatures(percent, frequent)("n", "shared", "counts")).alias("entry")).distinct(), "index")
     typical = F.max(F.struct("usual", "class", "n", "room"))
     centres = index.groupBy("entry").agg(typical.alias("a"), F.count("*").alias("members")).where("members > 1")
-    first = saved(index.alias("b").join(centres, "entry").where(F.col("b.class") != F.col("a.class")).where(_possible(percent))
-                  .select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct(), "pairs")
+    members = saved(index.join(centres, "entry").where("class <> a.class").select("a", "class", "n", "room").distinct(), "members")
+    first = members.alias("b").where(_possible(percent)).select(F.col("a.class").alias("a"), F.col("class").alias("b"))
     links = saved(_similar(first, sets, percent), "links")
-
-    return links.unionByName(_links_within_groups(index, centres.select("entry", F.col("a.class").alias("centre")), links, sets, percent, part))
+    return links.unionByName(_links_within_groups(members, links, sets, percent, part))
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,

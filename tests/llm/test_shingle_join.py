@@ -52,3 +52,15 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted(map(tuple, found), key=str) == sorted(
         [(7, 6, 3), (7, 6, 3), (None, 6, 3), (3, 6, 3), (None, 1, None), (9, 0, 9)], key=str)
     assert shingle_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_sets_of_possible_pairs_are_shuffled(spark):
+    sets = spark.createDataFrame([(k, [k // 2, 5]) for k in range(-4, 400)], "class long, shingles array<long>")
+    pairs = spark.createDataFrame([(-4, -3), (10, 11), (20, 30)], "a long, b long")
+    found = shingle_join._similar(pairs, sets, 85)
+    assert {tuple(r) for r in found.collect()} == {(-4, -3), (10, 11)}
+    # From the scan upwards: sets are filtered before they are dealt out by class.
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [at for at, line in enumerate(plan) if "shingles" in line and "Scan" in line]
+    dealt = [max(k for k in range(at) if "Exchange" in plan[k]) for at in scans]
+    assert scans and all(any("among(class" in line for line in plan[k:at]) for k, at in zip(dealt, scans))
